@@ -10,14 +10,14 @@ here numbers rows exactly and keeps every task bounded, whatever the skew:
 2. Sort within partitions and take ``spark_partition_id()`` and
    ``monotonically_increasing_id()``; inside one partition the latter counts
    up by one per row in sorted order.
-3. Checkpoint that table to the shared checkpoint folder, so that the two
-   readers below see identical partitions (the range bounds come from a
-   sample and must not be drawn twice) and lost executors re-read files.
+3. Write that table as Parquet to the shared work folder. This cuts the
+   lineage (a lost executor re-reads files), guarantees that both readers
+   below see the same partitions (range bounds come from a sample and must
+   not be drawn twice), and lets each reader load only the columns it needs.
 4. Count rows per ``(partition, group)``. A group is contiguous in the range
-   order, so this table has at most ``partitions + groups`` rows; a window
-   over it gives each slice its offset and each group its total.
-5. Join the small table back (broadcast after checking its row count) and
-   compute ``row_num = offset + seq - first_seq + 1``.
+   order, so this table has at most ``partitions + groups`` rows; its size is
+   checked before it is broadcast, with a shuffled join beyond the limit.
+5. ``row_num = offset of the slice in its group + seq - first seq + 1``.
 
 Rows that are exact copies take consecutive positions; which copy takes which
 does not change the multiset of output rows.
@@ -25,15 +25,17 @@ does not change the multiset of output rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.session import reliable_checkpoint
+from churnlake.session import workspace
 
-# Slices tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Slices tables up to this many rows are broadcast; larger ones are joined by
+# a shuffle.
+BROADCAST_ROW_LIMIT = 200_000
 
 _PART = "__pos_part"
 _SEQ = "__pos_seq"
@@ -50,6 +52,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it
+    back: a lineage cut that keeps Parquet's column pruning."""
+    spark = df.sparkSession
+    path = workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ordered_positions(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -64,23 +75,31 @@ def ordered_positions(
     ``group_total`` (n). Nulls in group columns form their own group; nulls in
     order columns sort first. ``unique_order=True`` skips the tiebreak column
     when the order columns already identify a row within its group.
+
+    ``num_partitions`` fixes the number of range partitions; by default it is
+    ``spark.sql.shuffle.partitions`` and adaptive execution may merge
+    neighbouring ranges of small data.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group_cols + order_cols
     if not unique_order:
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         keys = keys + [_TIE]
+    sort_keys = [F.col(k).asc_nulls_first() for k in keys]
+    if num_partitions is None:
+        ranged = df.repartitionByRange(*sort_keys)
+    else:
+        ranged = df.repartitionByRange(num_partitions, *sort_keys)
     ranged = (
-        df.repartitionByRange(num_partitions, *[F.col(k).asc_nulls_first() for k in keys])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+        ranged.sortWithinPartitions(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
     )
-    ranged = reliable_checkpoint(ranged)
+    if not unique_order:
+        ranged = ranged.drop(_TIE)
+    ranged = scratch_table(ranged, "positions")
 
     slices = ranged.groupBy(_PART, *group_cols).agg(
         F.min(_SEQ).alias(_FIRST), F.count(F.lit(1)).alias(_COUNT)
@@ -94,9 +113,11 @@ def ordered_positions(
         F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
         F.sum(_COUNT).over(by_group).alias(group_total),
     )
-    slices = reliable_checkpoint(slices)
-    if slices.count() <= BROADCAST_ROW_LIMIT:
-        slices = F.broadcast(slices)
+    small = slices.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(small) <= BROADCAST_ROW_LIMIT:
+        slices = F.broadcast(spark.createDataFrame(small, schema=slices.schema))
+    else:
+        slices = scratch_table(slices, "slices")
 
     r = ranged.alias("r")
     s = slices.alias("s")

@@ -42,12 +42,18 @@ def default_split_base(spark: SparkSession, sf_dir: str) -> str:
 
 
 def labelled_snapshot(
-    spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT
+    spark: SparkSession,
+    sf_dir: str,
+    snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Rows of one snapshot with the integer label, the class position and the
-    split (lineage cut at the ranking checkpoint)."""
-    rows = with_label(snapshots(spark, sf_dir, snapshot_date))
-    return stratified_split(rows)
+    split. ``columns`` narrows the rows before the ranking shuffle, so a
+    report that needs two columns does not move the other thirty."""
+    rows = snapshots(spark, sf_dir, snapshot_date)
+    if columns is not None:
+        rows = rows.select(*columns)
+    return stratified_split(with_label(rows))
 
 
 def split_snapshot_frame(
@@ -113,7 +119,7 @@ def split_class_counts(
 ) -> DataFrame:
     """Rows of each label class in train, validation and test for one snapshot:
     the smallest end-to-end check of the split."""
-    labelled = labelled_snapshot(spark, sf_dir, snapshot_date)
+    labelled = labelled_snapshot(spark, sf_dir, snapshot_date, [config.KEY, config.LABEL])
     return labelled.groupBy(config.LABEL, "split").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -138,7 +144,7 @@ def rank_within_class(
 ) -> DataFrame:
     """Position of every row of one snapshot within its label class, in
     customer_id order, with the class size and the relative position."""
-    labelled = labelled_snapshot(spark, sf_dir, snapshot_date)
+    labelled = labelled_snapshot(spark, sf_dir, snapshot_date, [config.KEY, config.LABEL])
     return labelled.select(
         config.KEY,
         config.LABEL,

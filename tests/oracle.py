@@ -21,6 +21,8 @@ _SPARK_TO_DUCK = {
     "date": "DATE",
     "timestamp": "TIMESTAMP",
     "timestamp_ntz": "TIMESTAMP",
+    "array<double>": "DOUBLE[]",
+    "array<string>": "VARCHAR[]",
 }
 
 
@@ -63,7 +65,7 @@ def assert_matches_sql(df: DataFrame, sf_dir: str, sql: str, digits: int = 9) ->
     names, types, expected = duck_rows(con, sql, digits)
     assert df.columns == names, (df.columns, names)
     spark_types = [_SPARK_TO_DUCK.get(t, t.upper()) for _, t in df.dtypes]
-    assert spark_types == [t if not t.startswith("DECIMAL") else t for t in types], (
+    assert spark_types == types, (
         spark_types,
         types,
     )
