@@ -15,6 +15,7 @@ written last, so a folder without it is an unfinished run and is ignored.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ from pyspark.sql import functions as F
 from churnlake.operators.model import ChurnModel
 from churnlake.session import join_path
 
+# Models already loaded by this process, by (store root, key). A key names
+# identical training input and settings, so a stored model never changes
+# under its key; reusing the loaded object skips re-reading the trees.
+_LOADED: dict[tuple[str, str], tuple[ChurnModel, dict]] = {}
+_LOCK = threading.Lock()
+
 
 def fingerprint(df: DataFrame) -> str:
     """Order-insensitive fingerprint of a DataFrame's rows."""
@@ -46,15 +53,23 @@ def save_run(spark: SparkSession, root: str, key: str, model: ChurnModel, summar
     spark.createDataFrame([Row(**summary)]).coalesce(1).write.mode("overwrite").json(
         join_path(root, key, "summary")
     )
+    with _LOCK:
+        _LOADED[(root, key)] = (model, dict(summary))
     return path
 
 
 def load_run(spark: SparkSession, root: str, key: str) -> tuple[ChurnModel, dict] | None:
     """The model and summary stored under ``key``, or None when absent."""
+    with _LOCK:
+        if (root, key) in _LOADED:
+            return _LOADED[(root, key)]
     try:
         rows = spark.read.json(join_path(root, key, "summary")).collect()
     except Exception:
         return None
     if not rows:
         return None
-    return ChurnModel.load(join_path(root, key, "model")), rows[0].asDict()
+    found = ChurnModel.load(join_path(root, key, "model")), rows[0].asDict()
+    with _LOCK:
+        _LOADED[(root, key)] = found
+    return found
