@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY = r"^(?i)[+-]?inf(inity)?$"
+NUMBER = r"^(?i)[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,15 +37,13 @@ def is_infinity_text(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str, allow_infinity: bool = True) -> Column:
-    """Text to DOUBLE, null unless the text is a number (see module doc)."""
+    """Text to DOUBLE, null unless the text is a number (see module doc).
+
+    The text is matched against the number pattern once and then cast;
+    Spark's cast reads signed ``inf``/``infinity`` in any case itself.
+    """
     t = trimmed(c)
-    out = F.when(t.rlike(NUMERAL), t.try_cast("double"))
-    if allow_infinity:
-        out = out.when(
-            t.rlike(INFINITY),
-            F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-    return out
+    return F.when(t.rlike(NUMBER if allow_infinity else NUMERAL), t.try_cast("double"))
 
 
 def parse_label(c: Column | str) -> Column:
@@ -63,6 +62,10 @@ def is_junk(c: Column | str) -> Column:
 
 
 def finite_or_null(c: Column | str) -> Column:
-    """The value when it is a finite number; null for null, NaN and infinities."""
+    """The value when it is a finite number; null for null, NaN and infinities.
+
+    Spark orders NaN above every number, so ``abs(x) < inf`` is false for
+    NaN and for both infinities.
+    """
     x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)

@@ -73,14 +73,22 @@ class MissingAwareEncoder(Transformer, DefaultParamsReadable, DefaultParamsWrita
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         missing = set(self.getOrDefault(self.missingCols))
+        names = self.features()
+        tmp = [f"__enc_{i}" for i in range(len(names))]
+        narrowed = dataset.select(
+            "*",
+            *[
+                finite_or_null(F.col(n).cast("float").cast("double")).alias(t)
+                for n, t in zip(names, tmp)
+            ],
+        )
         parts = []
-        for name in self.features():
-            x = finite_or_null(F.col(name).cast("float").cast("double"))
-            parts.append(F.coalesce(x, F.lit(MISSING_LOW)))
+        for name, t in zip(names, tmp):
+            parts.append(F.coalesce(F.col(t), F.lit(MISSING_LOW)))
             if name in missing:
-                parts.append(F.coalesce(x, F.lit(MISSING_HIGH)))
+                parts.append(F.coalesce(F.col(t), F.lit(MISSING_HIGH)))
         out = self.getOrDefault(self.outputCol)
-        return dataset.withColumn(out, array_to_vector(F.array(*parts)))
+        return narrowed.withColumn(out, array_to_vector(F.array(*parts))).drop(*tmp)
 
 
 @dataclass(frozen=True)

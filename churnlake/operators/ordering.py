@@ -52,12 +52,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def scratch_table(df: DataFrame, label: str) -> DataFrame:
+def scratch_table(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it
-    back: a lineage cut that keeps Parquet's column pruning."""
+    back: a lineage cut that keeps Parquet's column and partition pruning."""
     spark = df.sparkSession
     path = workspace(spark, "scratch", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 

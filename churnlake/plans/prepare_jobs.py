@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlake import config
 from churnlake.operators import prepare, profiles
+from churnlake.operators.ordering import scratch_table
 from churnlake.plans.sql_parts import (
     COERCED_COLUMNS,
     FEATURES,
@@ -52,11 +53,21 @@ def split_frames(
 def prepare_snapshot(
     spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT
 ) -> PreparedSnapshot:
-    """Coerce each split, keep train's non-empty columns, align the others."""
-    frames = split_frames(spark, sf_dir, snapshot_date)
+    """Coerce each split, keep train's non-empty columns, align the others.
+
+    The coerced rows of all three splits are written once, partitioned by
+    split, to the shared work folder: text is parsed a single time, and
+    every later reader (fitting, scoring, evaluation) loads numbers for one
+    split only.
+    """
+    labelled = labelled_snapshot(spark, sf_dir, snapshot_date).select(*SPLIT_ROW_COLUMNS)
+    numeric = prepare.coerce_numeric(
+        labelled.withColumn(KEY_COPY, F.col(config.KEY)), passthrough=[KEY_COPY, "split"]
+    )
+    table = scratch_table(numeric, "prepared", partition_by=["split"])
+    order = [c for c in numeric.columns if c != "split"]
     coerced = {
-        name: prepare.coerce_numeric(df.withColumn(KEY_COPY, F.col(config.KEY)), passthrough=[KEY_COPY])
-        for name, df in frames.items()
+        name: table.where(F.col("split") == name).select(*order) for name in config.SPLITS
     }
     candidates = [c for c in coerced["train"].columns if c not in (KEY_COPY, config.LABEL)]
     features = prepare.kept_columns(coerced["train"], candidates)
