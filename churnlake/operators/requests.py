@@ -16,11 +16,15 @@ from churnlake.functions.requests import decode_frame
 
 
 def dedupe_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request_id with its columns and ``copies``, its row count."""
-    others = [c for c in requests.columns if c != key]
-    return requests.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(key, *others, "copies")
+    """One row per request_id with its columns and ``copies``, its row count.
+
+    Retries are identical in every column, so grouping by all columns is
+    grouping by request_id; with only a count as buffer it runs as a hash
+    aggregate with map-side combining, instead of the sort that carrying
+    text columns through ``first`` would need.
+    """
+    cols = [key, *[c for c in requests.columns if c != key]]
+    return requests.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def decode(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
