@@ -35,7 +35,7 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("model_group", T.StringType()),
         T.StructField("version", T.IntegerType()),
         T.StructField("revision", T.IntegerType()),
-        T.StructField("created_at", T.TimestampType()),
+        T.StructField("created_at", T.TimestampNTZType()),
         T.StructField("status", T.StringType()),
         T.StructField("description", T.StringType()),
         T.StructField("artifact_path", T.StringType()),
