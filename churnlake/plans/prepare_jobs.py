@@ -24,6 +24,8 @@ from churnlake.plans.sql_parts import (
     split_rows_cte,
 )
 from churnlake.plans.split_jobs import SPLIT_ROW_COLUMNS, labelled_snapshot
+from churnlake.sources.model_store import fingerprint
+from churnlake.sources.tables import snapshots
 
 # Name under which prepared frames carry the original BIGINT customer id.
 KEY_COPY = "__customer_id"
@@ -50,6 +52,11 @@ def split_frames(
     }
 
 
+# Prepared snapshots of this process, by session and content fingerprint of
+# the snapshot's rows: identical rows give identical splits and features.
+_PREPARED: dict[tuple[int, str, str], PreparedSnapshot] = {}
+
+
 def prepare_snapshot(
     spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT
 ) -> PreparedSnapshot:
@@ -58,8 +65,17 @@ def prepare_snapshot(
     The coerced rows of all three splits are written once, partitioned by
     split, to the shared work folder: text is parsed a single time, and
     every later reader (fitting, scoring, evaluation) loads numbers for one
-    split only.
+    split only. Within a process, a snapshot whose rows are unchanged is
+    prepared once per session.
     """
+    day = str(snapshot_date)
+    key = (id(spark), fingerprint(snapshots(spark, sf_dir, snapshot_date)), day)
+    if key not in _PREPARED:
+        _PREPARED[key] = _prepare(spark, sf_dir, snapshot_date)
+    return _PREPARED[key]
+
+
+def _prepare(spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str) -> PreparedSnapshot:
     labelled = labelled_snapshot(spark, sf_dir, snapshot_date).select(*SPLIT_ROW_COLUMNS)
     numeric = prepare.coerce_numeric(
         labelled.withColumn(KEY_COPY, F.col(config.KEY)), passthrough=[KEY_COPY, "split"]
