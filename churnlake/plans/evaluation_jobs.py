@@ -43,6 +43,29 @@ def feature_auc(
     return exact_auc(scored, "score", config.LABEL, ["snapshot_date"])
 
 
+def feature_screening_auc(spark: SparkSession, sf_dir: str, split: str = "train") -> DataFrame:
+    """Exact AUC of every attribute used alone as a churn score, per snapshot
+    date, on one split - a ranking of single features before training.
+
+    Values above 0.5 mean a higher value goes with leaving. The attributes
+    are unpivoted into (feature, score) rows and ranked per (date, feature)
+    by the skew-safe ranking, so each pair of date and feature is exact.
+    """
+    rows = all_snapshot_splits(spark, sf_dir, list(config.ATTRIBUTES)).where(F.col("split") == split)
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("feature"), parse_number(c, allow_infinity=False).alias("score"))
+                for c in config.ATTRIBUTES
+            ]
+        )
+    )
+    long = rows.select("snapshot_date", config.LABEL, pairs.alias("p")).select(
+        "snapshot_date", "p.feature", "p.score", config.LABEL
+    )
+    return exact_auc(long, "score", config.LABEL, ["snapshot_date", "feature"])
+
+
 def validation_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact AUC of minus tenure against churn on each date's validation split."""
     return feature_auc(spark, sf_dir, "tenure", negate=True)
@@ -110,3 +133,39 @@ def evaluate_test_split(
         F.col("auc").alias("test_auc"),
         F.lit(summary["validation_auc"]).cast("double").alias("validation_auc"),
     )
+
+
+def _screening_sql() -> str:
+    values = ",\n      ".join(
+        f"('{c}', {number_sql(c, allow_infinity=False)})" for c in config.ATTRIBUTES
+    )
+    return f"""
+WITH s AS (SELECT *, {label_sql()} AS lab FROM churn_snapshots),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, lab ORDER BY customer_id) AS rn,
+         count(*) OVER (PARTITION BY snapshot_date, lab) AS n
+  FROM s),
+t AS (SELECT * FROM r WHERE 100 * rn <= 70 * n AND lab IN (0, 1)),
+v AS (
+  SELECT t.snapshot_date, x.feature, x.score, t.lab
+  FROM t, LATERAL (VALUES
+      {values}) AS x(feature, score)
+  WHERE x.score IS NOT NULL),
+sc AS (
+  SELECT snapshot_date, feature, score, count(*) FILTER (WHERE lab = 1) AS p,
+         count(*) FILTER (WHERE lab = 0) AS q
+  FROM v GROUP BY ALL),
+wins AS (
+  SELECT a.snapshot_date, a.feature,
+    sum(a.p * b.q * CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS w
+  FROM sc a JOIN sc b ON a.snapshot_date = b.snapshot_date AND a.feature = b.feature
+  GROUP BY ALL),
+cnt AS (
+  SELECT snapshot_date, feature, sum(p) AS p, sum(q) AS q FROM sc GROUP BY ALL)
+SELECT cnt.snapshot_date, cnt.feature, CAST(cnt.p AS BIGINT) AS positives, CAST(cnt.q AS BIGINT) AS negatives,
+  CASE WHEN cnt.p > 0 AND cnt.q > 0 THEN CAST(wins.w / (cnt.p * cnt.q) AS DOUBLE) END AS auc
+FROM cnt JOIN wins USING (snapshot_date, feature)
+"""
+
+
+FEATURE_SCREENING_AUC_SQL = _screening_sql()

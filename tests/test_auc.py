@@ -62,3 +62,19 @@ def test_grouped_and_hot_score(spark):
     approx = binned_auc(df, "score", "label", bins=200).first()
     want_all = brute_auc([(s, y) for _, s, y in rows])
     assert abs(approx["auc"] - want_all) < 0.01
+
+
+def test_feature_screening_matches_sql(spark, sf_mid):
+    from churnlake.plans import evaluation_jobs
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(
+        evaluation_jobs.feature_screening_auc(spark, sf_mid), sf_mid, evaluation_jobs.FEATURE_SCREENING_AUC_SQL
+    )
+
+
+def test_validation_auc_matches_sql(spark, sf_mid):
+    from churnlake.plans import evaluation_jobs
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(evaluation_jobs.validation_auc(spark, sf_mid), sf_mid, evaluation_jobs.VALIDATION_AUC_SQL)
