@@ -93,3 +93,45 @@ def missing_profile(
     return wide.select(group_col, "rows", per_column.alias("m")).select(
         group_col, "m.column", "rows", "m.missing", "m.infinite", "m.junk"
     )
+
+
+def label_drift(
+    df: DataFrame, label: str = config.LABEL, date_col: str = "snapshot_date"
+) -> DataFrame:
+    """Per date: rows, rows with a usable 0/1 label, the churn rate among
+    them, and its change against the previous date.
+
+    The per-date counts are one aggregation; the comparison with the previous
+    date is a window over that small table (one row per date).
+    """
+    lab = parse_label(label)
+    per_date = df.groupBy(date_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lab.isin(0, 1)).alias("labelled"),
+        F.count_if(lab == 1).alias("ones"),
+    )
+    rate = F.when(F.col("labelled") > 0, F.col("ones") / F.col("labelled"))
+    by_date = Window.orderBy(date_col)
+    with_rate = per_date.select(date_col, "rows", "labelled", rate.alias("churn_rate"))
+    previous = F.lag("churn_rate").over(by_date)
+    return with_rate.select(
+        date_col,
+        "rows",
+        "labelled",
+        "churn_rate",
+        previous.alias("previous_rate"),
+        (F.col("churn_rate") - previous).alias("change"),
+    )
+
+
+def late_landing(
+    df: DataFrame, late_after_days: int = 4, date_col: str = "snapshot_date", loaded_col: str = "loaded_at"
+) -> DataFrame:
+    """Per date: rows, rows that landed more than ``late_after_days`` days
+    after the snapshot date, and the largest delay in days."""
+    delay = F.datediff(F.to_date(F.col(loaded_col)), F.col(date_col))
+    return df.groupBy(date_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > late_after_days).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )

@@ -288,4 +288,43 @@ __all__ = [
     "cast_label",
     "label_quality_report",
     "backfill_snapshot_splits",
+    "label_drift_by_snapshot",
+    "late_landing_report",
 ]
+
+
+def label_drift_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Churn rate per snapshot date among usable labels, with the change
+    against the previous date, to see label drift before retraining."""
+    return profiles.label_drift(snapshots(spark, sf_dir))
+
+
+LABEL_DRIFT_BY_SNAPSHOT_SQL = f"""
+WITH d AS (
+  SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) FILTER (WHERE {LABEL_SQL} IN (0, 1)) AS BIGINT) AS labelled,
+    count(*) FILTER (WHERE {LABEL_SQL} = 1) AS ones
+  FROM churn_snapshots GROUP BY snapshot_date),
+r AS (
+  SELECT snapshot_date, rows, labelled,
+    CASE WHEN labelled > 0 THEN CAST(ones AS DOUBLE) / labelled END AS churn_rate
+  FROM d)
+SELECT snapshot_date, rows, labelled, churn_rate,
+  lag(churn_rate) OVER (ORDER BY snapshot_date) AS previous_rate,
+  churn_rate - lag(churn_rate) OVER (ORDER BY snapshot_date) AS change
+FROM r
+"""
+
+
+def late_landing_report(spark: SparkSession, sf_dir: str, late_after_days: int = 4) -> DataFrame:
+    """Rows per snapshot date that landed more than a few days after the
+    date, and the largest delay: late rows change a re-run split."""
+    return profiles.late_landing(snapshots(spark, sf_dir), late_after_days)
+
+
+LATE_LANDING_REPORT_SQL = """
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE CAST(loaded_at AS DATE) - snapshot_date > 4) AS BIGINT) AS late_rows,
+  CAST(max(CAST(loaded_at AS DATE) - snapshot_date) AS INTEGER) AS max_delay_days
+FROM churn_snapshots GROUP BY snapshot_date
+"""

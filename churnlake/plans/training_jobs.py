@@ -314,14 +314,15 @@ def score_snapshot_customers(
     """Score each customer of the snapshot once with the snapshot's model and
     write the predictions partitioned by date (a re-run replaces the date).
 
-    Copies of a row are collapsed by customer_id (map-side first, so a
-    customer with many copies costs one row per task). Cells that are not
-    numbers are scored as missing, never dropped.
+    Copies of a row are identical in every column, so ``distinct()`` leaves
+    one row per customer_id; it runs as a hash aggregate with map-side
+    combining, so a customer with many copies costs one row per task. Cells
+    that are not numbers are scored as missing, never dropped.
     """
     day = _as_date(snapshot_date)
     model, _ = snapshot_model(spark, sf_dir, day)
     out = out or workspace(spark, "predictions")
-    rows = snapshots(spark, sf_dir, day).dropDuplicates([config.KEY])
+    rows = snapshots(spark, sf_dir, day).distinct()
     features = prepare.coerce_numeric(
         rows.withColumn(KEY_COPY, F.col(config.KEY)), passthrough=[KEY_COPY, "snapshot_date"],
         drop=("loaded_at",),

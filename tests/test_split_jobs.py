@@ -15,6 +15,8 @@ CASES = [
     (split_jobs.label_quality_report, split_jobs.LABEL_QUALITY_REPORT_SQL),
     (split_jobs.backfill_snapshot_splits, split_jobs.BACKFILL_SNAPSHOT_SPLITS_SQL),
     (split_jobs.split_snapshot, split_jobs.SPLIT_SNAPSHOT_SQL),
+    (split_jobs.label_drift_by_snapshot, split_jobs.LABEL_DRIFT_BY_SNAPSHOT_SQL),
+    (split_jobs.late_landing_report, split_jobs.LATE_LANDING_REPORT_SQL),
 ]
 
 
