@@ -28,10 +28,6 @@ def trimmed(c: Column | str) -> Column:
     return F.trim(_col(c).cast("string"))
 
 
-def is_numeral(c: Column | str) -> Column:
-    return trimmed(c).rlike(NUMERAL)
-
-
 def is_infinity_text(c: Column | str) -> Column:
     return trimmed(c).rlike(INFINITY)
 

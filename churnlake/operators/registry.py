@@ -19,16 +19,6 @@ from pyspark.sql import types as T
 
 from churnlake import config
 
-VERSION_COLUMNS = [
-    "model_group",
-    "version",
-    "revision",
-    "created_at",
-    "status",
-    "description",
-    "artifact_path",
-    "metrics_path",
-]
 
 VERSION_SCHEMA = T.StructType(
     [

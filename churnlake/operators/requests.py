@@ -50,5 +50,3 @@ def error_summary(requests: DataFrame) -> DataFrame:
         F.sum("copies").alias("rows"),
     )
 
-
-FEATURES = list(config.REQUEST_FEATURES)

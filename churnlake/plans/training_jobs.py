@@ -20,7 +20,7 @@ from churnlake import config
 from churnlake.functions.numbers import finite_or_null, parse_number
 from churnlake.operators import prepare
 from churnlake.operators.auc import exact_auc
-from churnlake.operators.model import ChurnModel, MissingAwareEncoder, TreeSettings, fit_churn_model
+from churnlake.operators.model import ChurnModel, TreeSettings, fit_churn_model
 from churnlake.plans.prepare_jobs import KEY_COPY, PreparedSnapshot, prepare_snapshot, split_frames
 from churnlake.plans.sql_parts import number_sql, split_rows_cte
 from churnlake.session import join_path, workspace
@@ -357,5 +357,4 @@ __all__ = [
     "model_feature_list",
     "boost_single_feature",
     "score_snapshot_customers",
-    "MissingAwareEncoder",
 ]
