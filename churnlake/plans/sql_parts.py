@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL statements (DuckDB dialect).
+"""Shared fragments of the SQL statements that restate job results (DuckDB dialect).
 
 The statements beside each job restate its result in plain SQL over the
 source tables; these fragments keep the number and label rules and the split
