@@ -11,7 +11,10 @@ Python per row. Each archive gets a status:
   a JSON number (booleans, strings, NaN and infinities are not numbers);
 * ``ok`` - with ``validation_auc`` set to that number.
 
-One bad archive never fails the job: every error becomes a status.
+One bad archive never fails the job: every error becomes a status. Arrow
+batches handed to Python are bounded by Spark's per-batch byte limit
+(``spark.sql.execution.arrow.maxBytesPerBatch``), so large archives do not
+pile up in one batch.
 """
 
 from __future__ import annotations

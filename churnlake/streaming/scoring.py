@@ -13,7 +13,8 @@ Requests arrive as Parquet files in a folder. The stream:
 
 A batch replayed after a failure finds its recorded choice and rewrites its
 own folder with the same rows, so the sink is idempotent: no response is lost
-or written twice. A newly approved version is picked up by the next batch,
+or written twice. Reading the table keeps the earliest batch's response per
+request_id, which also covers a retry arriving later than the watermark. A newly approved version is picked up by the next batch,
 without restarting the stream - each response carries the version it used.
 The checkpoint folder holds the source offsets and the dedupe state.
 """
@@ -106,9 +107,19 @@ def start_scoring(
 
 
 def read_responses(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The response table written so far (one row per request_id)."""
+    """The response table written so far: one row per request_id.
+
+    Within the watermark the stream never writes a request twice; a retry
+    arriving later than that would be scored again in a later batch, so the
+    reader keeps the response of the earliest batch for each request_id.
+    """
     root = join_path(sink_dir, "responses")
-    return spark.read.schema(RESPONSE_SCHEMA + ", batch_id bigint").parquet(root).select(*RESPONSE_COLUMNS)
+    written = spark.read.schema(RESPONSE_SCHEMA + ", batch_id bigint").parquet(root)
+    others = [c for c in RESPONSE_COLUMNS if c != "request_id"]
+    first = written.groupBy("request_id").agg(
+        F.min_by(F.struct(*others), F.col("batch_id")).alias("r")
+    )
+    return first.select("request_id", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
 def response_stream(spark: SparkSession, sink_dir: str) -> DataFrame:
