@@ -23,7 +23,7 @@ from churnlake.operators.auc import exact_auc
 from churnlake.operators.model import ChurnModel, TreeSettings, fit_churn_model
 from churnlake.plans.prepare_jobs import KEY_COPY, PreparedSnapshot, prepare_snapshot, split_frames
 from churnlake.plans.sql_parts import number_sql, split_rows_cte
-from churnlake.session import join_path, workspace
+from churnlake.session import join_path, stable_root, workspace
 from churnlake.sources import model_store
 from churnlake.sources.tables import date_literal, snapshots
 
@@ -53,7 +53,10 @@ def usable_label() -> F.Column:
 
 
 def model_store_root(spark: SparkSession) -> str:
-    return workspace(spark, "models")
+    """The model store. Keys are content fingerprints, so on a local master
+    without a shared folder the store may live in one fixed folder that other
+    processes on the machine reuse."""
+    return join_path(stable_root(spark), "churnlake", "models")
 
 
 def run_metrics_root(spark: SparkSession) -> str:

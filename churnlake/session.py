@@ -58,6 +58,22 @@ def shared_root(spark: SparkSession) -> str:
         return _LOCAL_ROOTS[app]
 
 
+def has_shared_root(spark: SparkSession) -> bool:
+    """Whether the session names a shared work or checkpoint folder."""
+    conf = spark.conf
+    return bool(conf.get("spark.churnlake.workspace", None) or conf.get("spark.checkpoint.dir", None))
+
+
+def stable_root(spark: SparkSession) -> str:
+    """Root for content-addressed data (such as trained models) that other
+    processes may reuse: the shared folder when the session names one, else,
+    on a ``local`` master only, one fixed folder under the machine's
+    temporary directory."""
+    if has_shared_root(spark) or not _is_local(spark):
+        return shared_root(spark)
+    return os.path.join(tempfile.gettempdir(), "churnlake-local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register a reliable checkpoint folder when the session has none."""
     sc = spark.sparkContext
