@@ -40,6 +40,10 @@ from churnlake.session import ensure_checkpoint_dir
 MISSING_LOW = -1e39
 MISSING_HIGH = 1e39
 
+# Layout of the saved pipeline; part of every model-store key, so a stored
+# model is only reused by code that builds and reads the same stages.
+MODEL_FORMAT = "encoder-gbt-1"
+
 
 class MissingAwareEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Named feature columns to one vector, with two-sided missing encoding."""

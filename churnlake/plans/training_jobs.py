@@ -20,7 +20,7 @@ from churnlake import config
 from churnlake.functions.numbers import finite_or_null, parse_number
 from churnlake.operators import prepare
 from churnlake.operators.auc import exact_auc
-from churnlake.operators.model import ChurnModel, TreeSettings, fit_churn_model
+from churnlake.operators.model import MODEL_FORMAT, ChurnModel, TreeSettings, fit_churn_model
 from churnlake.plans.prepare_jobs import KEY_COPY, PreparedSnapshot, prepare_snapshot, split_frames
 from churnlake.plans.sql_parts import number_sql, split_rows_cte
 from churnlake.session import join_path, stable_root, workspace
@@ -65,7 +65,7 @@ def run_metrics_root(spark: SparkSession) -> str:
 
 def _snapshot_key(spark: SparkSession, sf_dir: str, day: _dt.date, settings: TreeSettings) -> str:
     rows = snapshots(spark, sf_dir, day)
-    return model_store.model_key(model_store.fingerprint(rows), settings, day.isoformat())
+    return model_store.model_key(model_store.fingerprint(rows), settings, day.isoformat(), MODEL_FORMAT)
 
 
 def fit_snapshot(
