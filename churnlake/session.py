@@ -14,10 +14,12 @@ machine-local folder.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import os
 import tempfile
 import threading
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -87,6 +89,23 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return join_path(shared_root(spark), "churnlake", *parts)
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """Set a session option for the duration of a block (no-op for None)."""
+    if value is None:
+        yield
+        return
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def path_key(*values: object) -> str:
     """Short stable key for folder names derived from input locations."""
     text = "\x1f".join(str(v) for v in values)

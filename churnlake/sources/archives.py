@@ -22,13 +22,19 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import sys
 import tarfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The archive reader runs in Python workers; ship this module's functions by
+# value so executors need no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 METRICS_MEMBER = "metrics.json"
 METRIC_KEY = "validation_auc"
 

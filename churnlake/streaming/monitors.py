@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.operators import requests as rq
-from churnlake.session import join_path
+from churnlake.session import join_path, session_conf
 
 EVENT_TIME = "__event_time"
 
@@ -64,8 +64,13 @@ class CurrentTable:
 
 
 def start_monitor(
-    aggregate: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    aggregate: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a monitor; ``state_partitions`` as in the scoring stream."""
     writer = (
         aggregate.writeStream.outputMode("complete")
         .foreachBatch(CurrentTable(join_path(out_dir, "current")))
@@ -73,7 +78,9 @@ def start_monitor(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    value = None if state_partitions is None else str(state_partitions)
+    with session_conf(aggregate.sparkSession, "spark.sql.shuffle.partitions", value):
+        return writer.start()
 
 
 def read_current(spark, out_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.operators import requests as rq
 from churnlake.plans.scoring_jobs import RESPONSE_COLUMNS, ModelCache, respond, score_decoded, serving_versions
-from churnlake.session import join_path
+from churnlake.session import join_path, session_conf
 
 EVENT_TIME = "__event_time"
 
@@ -93,8 +93,14 @@ def start_scoring(
     models: ModelCache,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the scoring stream over ``requests`` (see :func:`request_stream`)."""
+    """Start the scoring stream over ``requests`` (see :func:`request_stream`).
+
+    ``state_partitions`` fixes the number of partitions of the dedupe state
+    when the checkpoint is new (a restart keeps the checkpoint's number);
+    by default it is the session's shuffle partitions.
+    """
     writer = (
         requests.writeStream.foreachBatch(ScoringSink(sink_dir, registry, models))
         .option("checkpointLocation", checkpoint_dir)
@@ -103,7 +109,9 @@ def start_scoring(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    value = None if state_partitions is None else str(state_partitions)
+    with session_conf(requests.sparkSession, "spark.sql.shuffle.partitions", value):
+        return writer.start()
 
 
 def read_responses(spark: SparkSession, sink_dir: str) -> DataFrame:
