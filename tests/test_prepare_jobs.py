@@ -54,3 +54,18 @@ def test_align_refuses_missing_label(spark):
     df = spark.createDataFrame([(1.0,)], "a double")
     with pytest.raises(ValueError):
         prepare.align_to_columns(df, ["a"])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_rules_do_not_depend_on_ansi(spark, ansi):
+    from churnlake.functions.numbers import parse_label
+    from churnlake.session import session_conf
+
+    texts = ["1", " 1 ", "1.0", "1.9", "1e0", "yes", "", "NaN", "-0.5", "1e20", "inf", None]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    with session_conf(spark, "spark.sql.ansi.enabled", ansi):
+        labels = [r[0] for r in df.select(parse_label("x")).collect()]
+        numbers = [r[0] for r in prepare.coerce_numeric(df, label="none").collect()]
+    assert labels == [1, 1, 1, 1, 1, None, None, None, 0, None, None, None]
+    assert numbers[:5] == [1.0, 1.0, 1.0, 1.9, 1.0] and numbers[5:8] == [None, None, None]
+    assert numbers[8:] == [-0.5, 1e20, math.inf, None]
