@@ -16,7 +16,6 @@ import datetime as _dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlake import config
 from churnlake.plans import ingest_jobs, io_jobs, registry_jobs, scoring_jobs, split_jobs, training_jobs
@@ -66,10 +65,9 @@ def run_churn_workflow(
         return spark.read.parquet(join_path(out, "responses")).count()
 
     step("score", score)
-    return spark.createDataFrame(report, "step string, rows bigint, seconds double").select(
-        "step", "rows", F.col("seconds")
-    )
+    return spark.createDataFrame(report, "step string, rows bigint, seconds double")
 
 
 def snapshot_models(spark: SparkSession, sf_dir: str, snapshot_date) -> scoring_jobs.ModelCache:
+    """Serving models: every version scored with the snapshot's model."""
     return scoring_jobs.ModelCache(scoring_jobs.snapshot_resolver(spark, sf_dir, snapshot_date))
