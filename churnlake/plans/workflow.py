@@ -1,7 +1,7 @@
 """The end-to-end churn workflow for one snapshot date.
 
 Steps, in order: ingest the date's landing CSV files, split the snapshot,
-register the split tables, train and evaluate the model, extract and publish
+register the split tables (the session's one catalogued split dataset), train and evaluate the model, extract and publish
 archive metrics, register archives as versions, approve each group's newest
 version, and score the request log with the approved versions. Every step is
 one of the library's jobs; the result reports each step's output rows and
@@ -46,7 +46,7 @@ def run_churn_workflow(
         spark, landing_dir, join_path(out, "base_table"), snapshot_date, relative_to).count())
     step("split", lambda: split_jobs.split_snapshot(
         spark, sf_dir, snapshot_date, base=join_path(out, "splits")).count())
-    step("catalog", lambda: io_jobs.register_split_tables(spark, sf_dir, base=join_path(out, "catalog")).count())
+    step("catalog", lambda: io_jobs.register_split_tables(spark, sf_dir).count())
     step("train", lambda: len(training_jobs.snapshot_model(spark, sf_dir, snapshot_date)[1]["features"]))
     metrics = arch.archive_metrics(read_table(spark, sf_dir, "model_archives"))
     step("metrics", lambda: registry_jobs.publish_run_metrics(metrics, join_path(out, "run_metrics")).count())

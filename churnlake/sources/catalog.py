@@ -26,6 +26,27 @@ def create_database(spark: SparkSession, name: str, comment: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} COMMENT {_literal(comment)}")
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str | None:
+    """Location of an existing table, or None when there is no such table."""
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(table)}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    return None
+
+
+def _same_place(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return p.rstrip("/")
+
+    return norm(a) == norm(b)
+
+
 def register_partitioned_table(
     spark: SparkSession,
     database: str,
@@ -36,7 +57,13 @@ def register_partitioned_table(
     partition_type: str = "DATE",
 ) -> None:
     """Create ``database.table`` over ``location`` if absent, then discover
-    its partitions."""
+    its partitions. An existing table is kept; if it points elsewhere the
+    call raises, since its partitions would not be the ones just written."""
+    existing = table_location(spark, database, table)
+    if existing is not None and not _same_place(existing, location):
+        raise ValueError(
+            f"table {database}.{table} already exists at {existing}, not at {location}"
+        )
     cols = [
         f"{_quote(f.name)} {f.dataType.simpleString().upper()}"
         for f in schema.fields
