@@ -71,7 +71,7 @@ def validation_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feature_auc(spark, sf_dir, "tenure", negate=True)
 
 
-def _validation_pairs_sql(score_col: str, by_date: bool) -> str:
+def validation_pairs_sql(score_col: str, by_date: bool) -> str:
     """Brute-force AUC over all (label-1, label-0) pairs of validation rows."""
     key = "snapshot_date" if by_date else "CAST(NULL AS DATE)"
     return f"""
@@ -102,7 +102,7 @@ FROM cnt JOIN wins ON cnt.g IS NOT DISTINCT FROM wins.g
 """
 
 
-VALIDATION_AUC_SQL = _validation_pairs_sql("tenure", by_date=True)
+VALIDATION_AUC_SQL = validation_pairs_sql("tenure", by_date=True)
 
 
 def approx_validation_auc(spark: SparkSession, sf_dir: str, bins: int = 1000) -> DataFrame:

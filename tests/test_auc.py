@@ -78,3 +78,13 @@ def test_validation_auc_matches_sql(spark, sf_mid):
     from tests.oracle import assert_matches_sql
 
     assert_matches_sql(evaluation_jobs.validation_auc(spark, sf_mid), sf_mid, evaluation_jobs.VALIDATION_AUC_SQL)
+
+
+def test_binned_auc_within_bound_on_tables(spark, sf_mid):
+    from churnlake.plans import evaluation_jobs
+    from tests.oracle import duck_connect
+
+    got = evaluation_jobs.approx_validation_auc(spark, sf_mid).first()
+    exact = duck_connect(sf_mid).sql(evaluation_jobs.validation_pairs_sql("longten", by_date=False)).fetchall()[0]
+    assert (got["positives"], got["negatives"]) == (exact[1], exact[2])
+    assert abs(got["auc"] - exact[3]) < 0.01
