@@ -197,7 +197,7 @@ def drop_shared_lines(
     )
     strip: Callable[..., Column] = F.arrow_udf(_drop_lines(min_chars), "struct<text:string,n_lines:bigint,n_dropped:bigint>")
     keyed = docs.withColumn("__id", F.col(doc_id).cast("long"))
-    joined = join_small(keyed, drops.withColumnRenamed("doc_id", "__id"), "__id", how="left", values="__gone")
+    joined = join_small(keyed, drops.withColumnRenamed("doc_id", "__id"), "__id", how="left", size=8 * F.size("__gone"))
     return joined.withColumn(out, strip(F.col(text).cast("string"), F.col("__gone"))).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != out], out
     )

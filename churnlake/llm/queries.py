@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.llm.byte_pairs import byte_pair_codec, rank_path
 from churnlake.llm.host_rules import judge_documents
+from churnlake.llm.jaccard_join import jaccard_components
+from churnlake.llm.katz import score_texts
 from churnlake.llm.line_dedup import drop_shared_lines
 from churnlake.llm.packing import pack_documents, tokenizer_path
 from churnlake.llm.sharding import shard_by_bytes
+from churnlake.llm.wrappers import extract_main_text
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,3 +46,35 @@ def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What removing lines shared by three documents or more leaves of each."""
     cleaned = drop_shared_lines(documents(spark, sf_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingles are 80% alike or more."""
+    return jaccard_components(documents(spark, sf_dir))
+
+
+def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    encode, decode = byte_pair_codec(spark, rank_path())
+    coded = documents(spark, sf_dir).select("doc_id", encode("text").alias("ids"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    texts = extract_main_text(pages, out="text")
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model trained on six sevenths
+    of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(documents(spark, sf_dir), train=~held_out)
+    return scored.withColumn("held_out", ~F.col("trained")).drop("trained")

@@ -100,6 +100,14 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
+def sequence_hash(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of a sequence of 64-bit symbols."""
+    up, down = _powers(len(symbols) + 1)
+    sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(symbols * up[: len(symbols)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each row the index of its first
     word (n+1 entries)."""
