@@ -32,8 +32,9 @@ from churnlake.llm.components import components
 from churnlake.llm.joins import join_small
 from churnlake.operators.ordering import scratch_table
 
-#: Fragments of the hash order in the first pass and for pair overlaps.
-FRAGMENTS = 64
+#: N-grams per fragment of the hash order in the first pass.
+FRAGMENT_GRAMS = 2_000_000
+#: Fragments in which the overlaps of pairs are counted.
 PAIR_FRAGMENTS = 4
 
 
@@ -72,9 +73,9 @@ def set_members(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(ta.per_batch(members), "doc_id bigint, n_shingles bigint, digest bigint")
 
 
-def fragment_lists(texts: DataFrame, width: int) -> DataFrame:
-    """Per batch and fragment, the classes and the low halves of their n-gram
-    hashes there, as packed arrays."""
+def fragment_lists(texts: DataFrame, width: int, bits: int) -> DataFrame:
+    """Per batch and fragment (of ``2 ** bits``), the classes and the low halves
+    of their n-gram hashes there, as packed arrays."""
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, counts, digests = [], [], []
@@ -87,10 +88,10 @@ def fragment_lists(texts: DataFrame, width: int) -> DataFrame:
         new = np.zeros(len(digest), dtype=bool)
         new[np.unique(digest, return_index=True)[1]] = True  # copies within the batch count once
         flat, count, digest = flat[np.repeat(new, count)], count[new], digest[new]
-        fragment = (flat >> np.uint64(58)).astype(np.uint8)
+        fragment = (flat >> np.uint64(64 - bits)).astype(np.uint16)
         owner = np.repeat(np.arange(len(count)), count)
         order = np.argsort(fragment, kind="stable")
-        ends = np.cumsum(np.bincount(fragment, minlength=FRAGMENTS))
+        ends = np.cumsum(np.bincount(fragment, minlength=1 << bits))
         low, owner, rows = (flat & np.uint64(0xFFFFFFFF)).astype(np.uint32)[order], owner[order], []
         for f, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends)):
             who, n = np.unique(owner[a:b], return_counts=True)
@@ -210,7 +211,9 @@ def jaccard_components(
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     members = scratch_table(set_members(docs, width), "ngram-classes")
     classes = members.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
-    partial = fragment_lists(docs.select("text"), width).groupBy("fragment").applyInArrow(shared_in_fragment, "digest bigint, shared bigint")
+    grams = members.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = max(6, min(16, (grams // FRAGMENT_GRAMS).bit_length()))
+    partial = fragment_lists(docs.select("text"), width, bits).groupBy("fragment").applyInArrow(shared_in_fragment, "digest bigint, shared bigint")
     candidates = scratch_table(
         partial.groupBy("digest").agg(F.sum("shared").alias("shared")).join(classes, "digest")
         .where(F.col("shared") >= _needed(F.col("n"), percent))
