@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+#: Text bytes that are worked on at once, and that make one batch of results.
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -181,11 +183,13 @@ def repeated(values: np.ndarray) -> np.ndarray:
 
 
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Lift a function on record batches to the iterators that Spark passes."""
+    """Lift a function on record batches to the iterators that Spark passes;
+    it gets batches of about ``BATCH_BYTES`` at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, BATCH_BYTES))
+            for at in range(0, batch.num_rows, rows):
+                yield work(batch.slice(at, rows))
 
     return run
