@@ -11,7 +11,7 @@ Exact copies of an n-gram set form one class, and only classes are compared.
 3. In each n-gram's list, every class is paired with one centre only. Pairs are
    checked by partial overlaps, counted per fragment and summed.
 4. Linked classes form groups. Only pairs across groups that could still reach
-   the threshold by size and position are checked as well, so a large group of
+   the threshold by size, position and centre are checked as well, so a large group of
    near copies costs one pair per member, and no link between groups is lost.
 
 Defined results for odd input: null text and text without words have an empty
@@ -140,17 +140,16 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose similarity reaches the threshold."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their sizes and how many n-grams ``both`` have."""
     a = sets.select(F.col("digest").alias("a"), "fragment", F.col("n").alias("na"), F.col("grams").alias("ga"))
     b = sets.select(F.col("digest").alias("b"), "fragment", F.col("n").alias("nb"), F.col("grams").alias("gb"))
     partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("both"))
-    both = F.sum("both")
-    return (
-        partial.groupBy("a", "b", "na", "nb").agg(both.alias("both"))
-        .where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both")))
-        .select("a", "b")
-    )
+    return scratch_table(partial.groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both")), "overlaps")
+
+
+def _linked(overlaps: DataFrame, percent: int) -> DataFrame:
+    return overlaps.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
 def similar_classes(grams: DataFrame, percent: int) -> DataFrame:
@@ -172,12 +171,23 @@ def similar_classes(grams: DataFrame, percent: int) -> DataFrame:
     prefix = shared.where(F.col("place") <= F.col("shared") - _needed(F.col("n"), percent) + 1)
     centre = prefix.groupBy("gram").agg(F.min(F.struct(F.col("n") - F.col("shared"), "digest"))["digest"].alias("b"))
     stars = prefix.join(centre, "gram").where("digest != b").select(F.col("digest").alias("a"), "b").distinct()
-    links = scratch_table(_checked(stars, sets, percent), "links")
+    overlaps = _overlaps(stars, sets)
+    links = _linked(overlaps, percent)
     groups = components(links)
 
+    # Each class's nearest centre, and what it has in common with it.
+    hubs = overlaps.groupBy(F.col("a").alias("of")).agg(F.max(F.struct("both", F.col("b").alias("hub"))).alias("near"))
+    hub_part = F.coalesce("near.both", "shared")
     placed = scratch_table(
-        prefix.join(groups, prefix["digest"] == groups["node"], "left").select(
-            "gram", "digest", "n", (F.col("shared") - F.col("place") + 1).alias("left"), F.coalesce("component", "digest").alias("component")
+        prefix.join(groups, prefix["digest"] == groups["node"], "left").join(hubs, prefix["digest"] == hubs["of"], "left").select(
+            "gram",
+            "digest",
+            "n",
+            (F.col("shared") - F.col("place") + 1).alias("left"),
+            F.coalesce("component", "digest").alias("component"),
+            F.coalesce("near.hub", "digest").alias("hub"),
+            hub_part.alias("hub_part"),
+            (F.col("shared") - hub_part).alias("own_part"),
         ),
         "prefixes",
     )
@@ -186,20 +196,25 @@ def similar_classes(grams: DataFrame, percent: int) -> DataFrame:
         counted.groupBy("gram").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
     )
-    # A pair across groups has a member outside the list's largest group.
+    # A pair across groups has a member outside the list's largest group. Two
+    # sets have at most this in common: what is left of both from this n-gram
+    # on, and, under one centre, the smaller part inside it and outside it.
     outside = placed.join(largest, "gram").where("component != largest").drop("largest", "groups")
     x, y = outside.alias("x"), placed.alias("y")
+    under_hub = F.when(
+        F.col("x.hub") == F.col("y.hub"), F.least("x.hub_part", "y.hub_part") + F.least("x.own_part", "y.own_part")
+    ).otherwise(F.col("x.left"))
     across = (
         x.join(
             y,
             (F.col("x.gram") == F.col("y.gram"))
             & (F.col("x.component") != F.col("y.component"))
-            & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))),
+            & ((100 + percent) * F.least(F.col("x.left"), F.col("y.left"), under_hub) >= percent * (F.col("x.n") + F.col("y.n"))),
         )
         .select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
         .distinct()
     )
-    more = scratch_table(_checked(across, sets, percent), "links")
+    more = _linked(_overlaps(across, sets), percent)
     return groups if more.isEmpty() else components(links.union(more))
 
 
