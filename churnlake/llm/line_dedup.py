@@ -71,7 +71,7 @@ def seen_twice(texts: DataFrame, min_chars: int, size: int = FILTER_BITS) -> np.
             blocks, begin = np.unique(at // BLOCK_BITS, return_index=True)
             parts = [p.astype(np.uint32).tobytes() for p in np.split(at % BLOCK_BITS, begin[1:])] if len(at) else []
             yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks, pa.int64()), pa.array([name == "twice"] * len(blocks)), pa.array(parts, pa.binary())],
+                [pa.array(blocks, pa.int64()), pa.array([name == "twice"] * len(blocks), pa.bool_()), pa.array(parts, pa.binary())],
                 ["block", "twice", "bits"],
             )
 
