@@ -45,6 +45,16 @@ def _is_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def _single_value(body: Column) -> Column:
+    """The body as a VARIANT, null unless it is exactly one JSON value. The
+    parser stops after the first value and ignores what follows, so the body
+    must also parse as the only element of an array and as an object's member."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    alone = F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1
+    return F.when(alone & in_object.isNotNull(), F.try_parse_json(body))
+
+
 def _element(i: int) -> str:
     return f"__req_e{i}"
 
@@ -60,11 +70,7 @@ def decode_frame(
     """``keep`` columns, the error column, and one DOUBLE per name (all null
     when the request has an error)."""
     keep = list(keep)
-    step1 = df.select(
-        *keep,
-        F.col(content_type).alias("__req_ct"),
-        F.try_parse_json(F.col(body)).alias(_PARSED),
-    )
+    step1 = df.select(*keep, F.col(content_type).alias("__req_ct"), _single_value(F.col(body)).alias(_PARSED))
     member = F.try_variant_get(F.col(_PARSED), "$.features", "variant")
     step2 = step1.select(
         "*",
@@ -94,8 +100,8 @@ def decode_frame(
     )
     elements = [F.col(_element(i)) for i in range(len(names))]
     non_numeric = F.greatest(*[(~_is_null(e) & ~_is_number(e)).cast("int") for e in elements]) == 1
-    shape_ok = ((F.col(_KIND) == "array") & (F.col("__req_len") == len(names))) | (
-        F.col(_KIND) == "object"
+    shape_ok = F.coalesce(
+        ((F.col(_KIND) == "array") & (F.col("__req_len") == len(names))) | (F.col(_KIND) == "object"), F.lit(False)
     )
     ct = F.col("__req_ct")
     error = (

@@ -52,6 +52,7 @@ def exact_auc(
         F.count_if(F.col(label) == 1).cast(_DEC).alias("pos"),
         F.count_if(F.col(label) == 0).cast(_DEC).alias("neg"),
     )
+    per_score = per_score.select(*group_cols, "first", "pos", "neg").unionByName(_no_rows(df, group_cols, "first"))
     pos, neg, first = F.col("pos"), F.col("neg"), F.col("first")
     sums = per_score.groupBy(*group_cols).agg(
         F.sum(pos).alias("P"),
@@ -64,14 +65,20 @@ def exact_auc(
     return _finish(sums, group_cols, two_u.cast("double") / 2)
 
 
+def _no_rows(df: DataFrame, group_cols: list[str], *others: str) -> DataFrame:
+    """A row of zeros per group, so groups without usable rows are reported."""
+    zero = F.lit(0).cast(_DEC)
+    return df.select(*group_cols).distinct().select(*group_cols, *[zero.alias(c) for c in (*others, "pos", "neg")])
+
+
 def _finish(sums: DataFrame, group_cols: list[str], u: Column) -> DataFrame:
     p = F.col("P").cast("double")
     n = F.col("N").cast("double")
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0), u / (p * n))
     return sums.select(
         *group_cols,
-        F.col("P").cast("bigint").alias("positives"),
-        F.col("N").cast("bigint").alias("negatives"),
+        F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"),
         auc.alias("auc"),
     )
 
@@ -103,7 +110,7 @@ def binned_auc(
     group_cols = list(group_cols)
     rows = _usable(df, score, label).select(*group_cols, score, label)
     cuts = [c for c in _quantile_cuts(rows, score, bins) if c not in (float("-inf"), float("inf"))]
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     binned = Bucketizer(splits=splits, inputCol=score, outputCol="bin").transform(
         rows.withColumn(score, F.col(score).cast("double"))
     )
@@ -114,6 +121,7 @@ def binned_auc(
     w = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy("bin")
     below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     per_bin = per_bin.withColumn("neg_below", below.cast(_DEC))
+    per_bin = per_bin.select(*group_cols, "pos", "neg", "neg_below").unionByName(_no_rows(df, group_cols, "neg_below"))
     sums = per_bin.groupBy(*group_cols).agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),

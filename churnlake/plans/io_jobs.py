@@ -17,6 +17,7 @@ from churnlake.plans import split_jobs
 from churnlake.plans.sql_parts import split_rows_cte
 from churnlake.session import workspace
 from churnlake.sources import catalog, split_store
+from churnlake.sources.tables import read_table
 
 # Columns of a split file, as read back from its folder.
 FILE_COLUMNS = split_jobs.SPLIT_FILE_COLUMNS
@@ -40,12 +41,14 @@ def register_split_tables(
     base = base or catalog_base(spark)
     split_jobs.backfill_snapshot_splits(spark, sf_dir, base=base).count()
     catalog.create_database(spark, database, config.DATABASE_COMMENT)
+    dates = read_table(spark, sf_dir, "churn_snapshots").select("snapshot_date").distinct()
     parts = []
     for name in config.SPLITS:
         schema = split_store.read_split(spark, base, name).schema
         catalog.register_partitioned_table(spark, database, name, split_store.split_folder(base, name), schema)
         parts.append(
             spark.table(f"{database}.{name}")
+            .join(dates, "snapshot_date", "left_semi")
             .groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "snapshot_date", "row_count")

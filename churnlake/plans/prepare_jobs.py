@@ -69,7 +69,7 @@ def prepare_snapshot(
     prepared once per session.
     """
     day = str(snapshot_date)
-    key = (id(spark), fingerprint(snapshots(spark, sf_dir, snapshot_date)), day)
+    key = (spark.sparkContext.applicationId, id(spark), fingerprint(snapshots(spark, sf_dir, snapshot_date)), day)
     if key not in _PREPARED:
         _PREPARED[key] = _prepare(spark, sf_dir, snapshot_date)
     return _PREPARED[key]

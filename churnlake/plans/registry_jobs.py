@@ -166,20 +166,21 @@ def extract_archive_metrics(
 
 def publish_run_metrics(metrics: DataFrame, root: str) -> DataFrame:
     """Write each ok archive's metrics as one JSON object per run, partitioned
-    by run_id; a run written again replaces its earlier object. Returns the
-    table read back as ``run_id, metric, value`` rows."""
-    ok = metrics.where(F.col("status") == "ok").select(
-        "run_id", F.col("validation_auc").alias(arch.METRIC_KEY)
+    by run_id; a run written again replaces its earlier object, by an empty
+    one if its archive is no longer ok. Returns the table read back as
+    ``run_id, metric, value`` rows."""
+    ok = metrics.select(
+        "run_id", F.when(F.col("status") == "ok", F.col("validation_auc")).alias(arch.METRIC_KEY)
     )
     (
         ok.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
-        .json(root)
+        .json(root, ignoreNullFields=True)
     )
     back = F.col(arch.METRIC_KEY)
     table = ok.sparkSession.read.schema(f"{arch.METRIC_KEY} double, run_id bigint").json(root)
-    return table.select("run_id", F.lit(arch.METRIC_KEY).alias("metric"), back.alias("value"))
+    return table.where(back.isNotNull()).select("run_id", F.lit(arch.METRIC_KEY).alias("metric"), back.alias("value"))
 
 
 def write_run_metrics(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,6 @@ from churnlake.sources.tables import read_table
 
 Resolver = Callable[[str, int, str], ChurnModel]
 
-# Serving tables larger than this are refused: each row means a model load.
-MAX_SERVING_VERSIONS = 10_000
-
 RESPONSE_COLUMNS = ["request_id", "model_group", "version", "probability", "prediction", "response", "error"]
 
 
@@ -40,10 +38,12 @@ def serving_versions(history: DataFrame) -> DataFrame:
 
 
 class ModelCache:
-    """Loads each serving version's model once through a resolver."""
+    """Loads each serving version's model once through a resolver, or holds
+    one model that serves every version (``shared`` makes it on first use)."""
 
-    def __init__(self, resolver: Resolver):
+    def __init__(self, resolver: Resolver | None = None, shared: Callable[[], ChurnModel] | None = None):
         self.resolver = resolver
+        self.shared = shared
         self.loaded: dict[tuple[str, int, str], ChurnModel] = {}
 
     def get(self, group: str, version: int, artifact: str) -> ChurnModel:
@@ -53,6 +53,11 @@ class ModelCache:
         return self.loaded[key]
 
 
+def _with_version(decoded: DataFrame, serving: DataFrame) -> DataFrame:
+    no_version = F.when(F.col("version").isNull(), F.lit(config.ERR_NO_VERSION))
+    return decoded.join(serving, "model_group", "left").withColumn("error", F.coalesce(F.col("error"), no_version))
+
+
 def score_decoded(decoded: DataFrame, serving: DataFrame, models: ModelCache) -> DataFrame:
     """Score decoded requests (``request_id, model_group, error, features``).
 
@@ -60,10 +65,12 @@ def score_decoded(decoded: DataFrame, serving: DataFrame, models: ModelCache) ->
     error); a group without one gets the error ``no_version``. Rows with an
     error get no probability.
     """
+    prob = F.when(F.col("error").isNull(), F.col("probability"))
+    if models.shared:
+        tagged = _with_version(decoded, serving.select("model_group", "version"))
+        return models.shared().score(tagged).withColumn("probability", prob)
     spark = decoded.sparkSession
-    rows = serving.limit(MAX_SERVING_VERSIONS + 1).collect()
-    if len(rows) > MAX_SERVING_VERSIONS:
-        raise ValueError(f"more than {MAX_SERVING_VERSIONS} serving versions")
+    rows = serving.collect()  # each row is a model to load
     model_ids: dict[int, int] = {}
     distinct: list[ChurnModel] = []
     mapping = []
@@ -76,13 +83,7 @@ def score_decoded(decoded: DataFrame, serving: DataFrame, models: ModelCache) ->
     table = F.broadcast(
         spark.createDataFrame(mapping, "model_group string, version int, model_idx int")
     )
-    tagged = decoded.join(table, "model_group", "left").withColumn(
-        "error",
-        F.coalesce(
-            F.col("error"),
-            F.when(F.col("version").isNull(), F.lit(config.ERR_NO_VERSION)),
-        ),
-    )
+    tagged = _with_version(decoded, table)
     parts = [
         model.score(tagged.where(F.col("model_idx") == i)) for i, model in enumerate(distinct)
     ]
@@ -90,7 +91,6 @@ def score_decoded(decoded: DataFrame, serving: DataFrame, models: ModelCache) ->
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    prob = F.when(F.col("error").isNull(), F.col("probability"))
     return scored.withColumn("probability", prob)
 
 
@@ -117,17 +117,10 @@ def score_requests(
     return respond(score_decoded(decoded, serving, models), extra)
 
 
-def snapshot_resolver(spark: SparkSession, sf_dir: str, snapshot_date=config.DEFAULT_SNAPSHOT) -> Resolver:
-    """A resolver that serves every version with the model trained on one
-    snapshot of the base table (the archives hold no MLlib model)."""
-    state: dict[str, ChurnModel] = {}
-
-    def resolve(group: str, version: int, artifact: str) -> ChurnModel:
-        if "model" not in state:
-            state["model"], _ = snapshot_model(spark, sf_dir, snapshot_date)
-        return state["model"]
-
-    return resolve
+def snapshot_models(spark: SparkSession, sf_dir: str, snapshot_date=config.DEFAULT_SNAPSHOT) -> ModelCache:
+    """Serves every version with the model trained on one snapshot of the base
+    table (the archives hold no MLlib model)."""
+    return ModelCache(shared=cache(lambda: snapshot_model(spark, sf_dir, snapshot_date)[0]))
 
 
 def batch_score_requests(
@@ -137,7 +130,7 @@ def batch_score_requests(
     response table (one row per distinct request_id); returns it read back."""
     out = out or workspace(spark, "responses", source_key(sf_dir))
     serving = serving_versions(read_table(spark, sf_dir, "model_versions"))
-    models = ModelCache(snapshot_resolver(spark, sf_dir))
+    models = snapshot_models(spark, sf_dir)
     responses = score_requests(read_table(spark, sf_dir, "score_requests"), serving, models)
     responses.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*RESPONSE_COLUMNS)
@@ -172,9 +165,7 @@ def score_with_approved_model(
     if not serving:
         raise ValueError(f"model group {group!r} has no approved version to serve")
     version = serving[0]
-    model = ModelCache(snapshot_resolver(spark, sf_dir, snapshot_date)).get(
-        group, version["version"], version["artifact_path"]
-    )
+    model = snapshot_models(spark, sf_dir, snapshot_date).shared()
     prep = prepare_snapshot(spark, sf_dir, snapshot_date)
     scored = model.score(prep.prepared["test"])
     return scored.select(

@@ -70,4 +70,4 @@ def run_churn_workflow(
 
 def snapshot_models(spark: SparkSession, sf_dir: str, snapshot_date) -> scoring_jobs.ModelCache:
     """Serving models: every version scored with the snapshot's model."""
-    return scoring_jobs.ModelCache(scoring_jobs.snapshot_resolver(spark, sf_dir, snapshot_date))
+    return scoring_jobs.snapshot_models(spark, sf_dir, snapshot_date)

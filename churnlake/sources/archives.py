@@ -66,7 +66,10 @@ def read_metrics(content: bytes | None) -> tuple[str, float | None]:
     value = doc.get(METRIC_KEY) if isinstance(doc, dict) else None
     if isinstance(value, bool) or not isinstance(value, (int, float)):
         return "invalid", None
-    return "ok", float(value)
+    try:
+        return "ok", float(value)
+    except OverflowError:
+        return "invalid", None
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,9 +93,3 @@ def archive_metrics(archives: DataFrame) -> DataFrame:
     return meta.join(extracted, "run_id").select(
         "run_id", "model_group", "archive_path", "status", "validation_auc"
     )
-
-
-def metric_rows(metrics: DataFrame) -> DataFrame:
-    """``run_id, metric, value`` rows of the archives whose status is ok."""
-    ok = metrics.where(F.col("status") == "ok")
-    return ok.select("run_id", F.lit(METRIC_KEY).alias("metric"), F.col("validation_auc").alias("value"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.operators.registry import VERSION_SCHEMA, as_version_rows
@@ -26,7 +27,9 @@ class VersionTable:
         """All rows of all commits (empty, with the schema, when new)."""
         try:
             df = self.spark.read.schema(VERSION_SCHEMA).parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], VERSION_SCHEMA)
         return df.select(*VERSION_SCHEMA.fieldNames())
 

@@ -1,87 +1,66 @@
 """Running counts over the request and response streams.
 
-Both monitors keep their aggregates in the stream's checkpointed state and
-publish the complete current table after every micro-batch (overwriting one
-folder), so a restart resumes the counts and a replayed batch rewrites the
-same table. Retries are dropped first, under a watermark on the arrival
-time, so each request counts once and the dedupe state stays bounded. The
-aggregate state itself is small: hours x outcomes, or groups x versions.
+A monitor's stream keeps no state: every micro-batch writes its narrow rows to a
+folder of its own, with overwrite, so a replayed batch changes nothing. The
+counts are taken over those rows when they are read, with each request_id
+counted once. A request therefore counts in its own hour however late it comes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.operators import requests as rq
-from churnlake.session import join_path, session_conf
+from churnlake.session import join_path
 
-EVENT_TIME = "__event_time"
 
-
-def _dedupe(stream: DataFrame, watermark: str) -> DataFrame:
-    return (
-        stream.withColumn(EVENT_TIME, F.col("received_at").cast("timestamp"))
-        .withWatermark(EVENT_TIME, watermark)
-        .dropDuplicates(["request_id", EVENT_TIME])
-    )
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """request_id, hour of arrival (no time-zone shift) and outcome per row."""
+    rows = rq.outcome(requests.select("request_id", "received_at", "content_type", "body"))
+    into_hour = F.make_dt_interval(mins=F.minute("received_at"), secs=F.extract(F.lit("SECOND"), F.col("received_at")))
+    return rows.select("request_id", (F.col("received_at") - into_hour).alias("hour"), "outcome")
 
 
-def outcomes_per_hour(requests: DataFrame, watermark: str = "6 hours") -> DataFrame:
-    """Distinct requests per hour of arrival (no time-zone shift) and outcome."""
-    with_outcome = rq.outcome(requests.select("request_id", "received_at", "content_type", "body"))
-    distinct = _dedupe(with_outcome, watermark)
-    return distinct.groupBy(
-        F.date_trunc("hour", F.col("received_at")).alias("hour"), "outcome"
-    ).agg(F.count(F.lit(1)).alias("requests"))
-
-
-def scores_per_version(responses: DataFrame, watermark: str = "6 hours") -> DataFrame:
-    """Scored responses (no error) per model group and version: count, how
-    many predict churn, and the mean probability."""
-    distinct = _dedupe(responses, watermark)
-    return (
-        distinct.where(F.col("error").isNull())
-        .groupBy("model_group", "version")
-        .agg(
-            F.count(F.lit(1)).alias("scored"),
-            F.count_if(F.col("prediction") == 1).alias("predicted_churn"),
-            F.avg("probability").alias("mean_probability"),
-        )
-    )
+def response_scores(responses: DataFrame) -> DataFrame:
+    """What the counts per version need of each scored response (no error)."""
+    return responses.where(F.col("error").isNull()).select("request_id", "model_group", "version", "prediction", "probability")
 
 
-class CurrentTable:
-    """``foreachBatch`` body that replaces one folder with the batch's
-    complete aggregate."""
+class BatchFolders:
+    """``foreachBatch`` body that writes each batch to its own folder."""
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.folder)
-
-
-def start_monitor(
-    aggregate: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start a monitor; ``state_partitions`` as in the scoring stream."""
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(CurrentTable(join_path(out_dir, "current")))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    value = None if state_partitions is None else str(state_partitions)
-    with session_conf(aggregate.sparkSession, "spark.sql.shuffle.partitions", value):
-        return writer.start()
+        batch.write.mode("overwrite").parquet(join_path(self.folder, f"batch_id={batch_id}"))
+
+
+def start_monitor(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start storing the rows of a monitor."""
+    writer = rows.writeStream.foreachBatch(BatchFolders(join_path(out_dir, "rows"))).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_current(spark, out_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(out_dir, "current"))
+def _first_of_each(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored rows, of the earliest batch for each request."""
+    rows = spark.read.parquet(join_path(out_dir, "rows"))
+    others = [c for c in rows.columns if c not in ("request_id", "batch_id")]
+    return rows.groupBy("request_id").agg(F.min_by(F.struct(*others), "batch_id").alias("r")).select("r.*")
+
+
+def outcomes_per_hour(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct requests per hour of arrival and outcome, so far."""
+    return _first_of_each(spark, out_dir).groupBy("hour", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def scores_per_version(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Scored requests per model group and version, so far: count, how many
+    predict churn, and the mean probability."""
+    return _first_of_each(spark, out_dir).groupBy("model_group", "version").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_churn"),
+        F.avg("probability").alias("mean_probability"),
+    )

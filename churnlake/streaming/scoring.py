@@ -2,36 +2,31 @@
 
 Requests arrive as Parquet files in a folder. The stream:
 
-1. drops client retries with ``dropDuplicates(request_id, event time)``
-   under a watermark on ``received_at``, so the dedupe state is evicted as
-   time passes instead of growing with every request ever seen (copies of a
-   request are identical, received_at included);
-2. scores each micro-batch in ``foreachBatch`` with the serving versions of
+1. scores each micro-batch in ``foreachBatch`` with the serving versions of
    its model groups, read from the registry when the batch first runs;
-3. records the versions it chose under ``_choices/batch_id=N`` and writes
+2. records the versions it chose under ``_choices/batch_id=N`` and writes
    the responses to ``responses/batch_id=N`` with overwrite.
 
-A batch replayed after a failure finds its recorded choice and rewrites its
-own folder with the same rows, so the sink is idempotent: no response is lost
-or written twice. Reading the table keeps the earliest batch's response per
-request_id, which also covers a retry arriving later than the watermark. A newly approved version is picked up by the next batch,
-without restarting the stream - each response carries the version it used.
-The checkpoint folder holds the source offsets and the dedupe state.
+The stream keeps no state, so a request is answered however late it arrives. A
+batch replayed after a failure finds its recorded choice and rewrites its own
+folder with the same rows: no response is lost or written twice. Reading the
+table keeps the earliest batch's response per request_id, which collapses client
+retries. A newly approved version is picked up by the next batch, without
+restarting the stream, and each response carries the version it used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.operators import requests as rq
 from churnlake.plans.scoring_jobs import RESPONSE_COLUMNS, ModelCache, respond, score_decoded, serving_versions
-from churnlake.session import join_path, session_conf
-
-EVENT_TIME = "__event_time"
+from churnlake.session import join_path
 
 RESPONSE_SCHEMA = (
     "request_id bigint, model_group string, version int, probability double, prediction int, "
@@ -44,19 +39,12 @@ def request_stream(
     source_dir: str,
     schema,
     files_per_trigger: int | None = None,
-    watermark: str = "6 hours",
 ) -> DataFrame:
-    """Requests read from ``source_dir`` as a stream, retries removed."""
+    """Requests read from ``source_dir`` as a stream, retries included."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source_dir)
-    return (
-        stream.withColumn(EVENT_TIME, F.col("received_at").cast("timestamp"))
-        .withWatermark(EVENT_TIME, watermark)
-        .dropDuplicates(["request_id", EVENT_TIME])
-        .drop(EVENT_TIME)
-    )
+    return reader.parquet(source_dir)
 
 
 class ScoringSink:
@@ -71,14 +59,16 @@ class ScoringSink:
         path = join_path(self.sink_dir, "_choices", f"batch_id={batch_id}")
         try:
             return spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             serving_versions(self.registry()).write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         serving = self.choices(spark, batch_id)
-        decoded = rq.decode(batch, keep=("request_id", "model_group", "received_at"))
+        decoded = rq.decode(rq.dedupe_requests(batch), keep=("request_id", "model_group", "received_at"))
         responses = respond(score_decoded(decoded, serving, self.models), extra=("received_at",))
         responses.write.mode("overwrite").parquet(
             join_path(self.sink_dir, "responses", f"batch_id={batch_id}")
@@ -93,13 +83,8 @@ def start_scoring(
     models: ModelCache,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream over ``requests`` (see :func:`request_stream`).
-
-    ``state_partitions`` fixes the number of partitions of the dedupe state
-    when the checkpoint is new (a restart keeps the checkpoint's number);
-    by default it is the session's shuffle partitions.
     """
     writer = (
         requests.writeStream.foreachBatch(ScoringSink(sink_dir, registry, models))
@@ -109,17 +94,14 @@ def start_scoring(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    value = None if state_partitions is None else str(state_partitions)
-    with session_conf(requests.sparkSession, "spark.sql.shuffle.partitions", value):
-        return writer.start()
+    return writer.start()
 
 
 def read_responses(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The response table written so far: one row per request_id.
 
-    Within the watermark the stream never writes a request twice; a retry
-    arriving later than that would be scored again in a later batch, so the
-    reader keeps the response of the earliest batch for each request_id.
+    A retry that arrives in a later batch is scored again there, so the reader
+    keeps the response of the earliest batch for each request_id.
     """
     root = join_path(sink_dir, "responses")
     written = spark.read.schema(RESPONSE_SCHEMA + ", batch_id bigint").parquet(root)

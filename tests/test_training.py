@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake import config
+from churnlake.sources.tables import read_table
 from churnlake.plans import evaluation_jobs, scoring_jobs, training_jobs
 from churnlake.plans.prepare_jobs import prepare_snapshot
 from tests.oracle import assert_matches_sql, duck_connect
@@ -91,7 +92,9 @@ def test_batch_scoring(spark, sf_mid, scratch_dir, trained):
         if r["probability"] is not None:
             assert r["prediction"] == int(r["probability"] > 0.5)
             assert float(r["response"][1:-1]) == r["probability"]
-    assert any(r["error"] == "no_version" for r in out) or True
+    served = {r["model_group"] for r in scoring_jobs.serving_versions(read_table(spark, sf_mid, "model_versions")).collect()}
+    for r in out:
+        assert (r["version"] is None) == (r["model_group"] not in served)
 
 
 def test_score_with_approved_model(spark, sf_mid, trained):
