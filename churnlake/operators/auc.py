@@ -1,22 +1,22 @@
 """ROC AUC of a score against a 0/1 label, exact or binned.
 
 Exact AUC is the share of (label-1, label-0) pairs in which the 1 scores
-higher, a tie counting one half. With rows ranked by score (ties in any
-order) and, per distinct score s, ``first(s)`` the lowest position, ``pos(s)``
-and ``neg(s)`` the class counts, and P, N the class totals:
+higher, a tie counting one half. Rows are first counted per distinct score s;
+with ``pos(s)`` and ``neg(s)`` its class counts, ``below(s)`` the negatives
+with a lower score, and P, N the class totals:
 
-    2U = sum_s 2 pos(s) (first(s) - 1) - (P^2 - sum_s pos(s)^2) + sum_s pos(s) neg(s)
+    2U = sum_s pos(s) (2 below(s) + neg(s))
     AUC = U / (P N)
 
-The first term counts every row below s, the second removes the positives
-among them, the third adds half of the tied negatives. All sums are exact
-DECIMAL(38,0) integers, so the result does not drift with the row count.
+All sums are exact DECIMAL(38,0) integers, so the result does not drift with
+the row count.
 
-The ranking is the range-partitioned one of :mod:`churnlake.operators.ordering`,
-so a score value or a group holding a third of all rows is still cut across
-tasks. :func:`binned_auc` trades exactness for one aggregation into
-equal-frequency bins; its error is at most half the largest share of
-negatives that falls into one bin.
+Only distinct scores are shuffled. They are range-partitioned by group and
+score, so a large group is cut across tasks: each task takes running sums over
+its own range, and a table of one row per range and group adds the negatives
+of the ranges before it. :func:`binned_auc` trades exactness for one
+aggregation into equal-frequency bins; its error is at most half the largest
+share of negatives that falls into one bin.
 """
 
 from __future__ import annotations
@@ -27,15 +27,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.operators.ordering import ordered_positions
-
 _DEC = "decimal(38,0)"
 
 
-def _usable(df: DataFrame, score: str, label: str) -> DataFrame:
-    return df.where(
-        F.col(score).isNotNull() & ~F.isnan(F.col(score)) & F.col(label).isin(0, 1)
-    )
+def _is_usable(score: str, label: str) -> Column:
+    return F.col(score).isNotNull() & ~F.isnan(F.col(score)) & F.col(label).isin(0, 1)
 
 
 def exact_auc(
@@ -45,24 +41,28 @@ def exact_auc(
     group). Rows with a null or NaN score or a label other than 0/1 are left
     out; ``auc`` is null when a class is empty."""
     group_cols = list(group_cols)
-    rows = _usable(df, score, label).select(*group_cols, score, label)
-    ranked = ordered_positions(rows, group_cols, [score], group_total="__n")
-    per_score = ranked.groupBy(*group_cols, score).agg(
-        F.min("row_num").cast(_DEC).alias("first"),
-        F.count_if(F.col(label) == 1).cast(_DEC).alias("pos"),
-        F.count_if(F.col(label) == 0).cast(_DEC).alias("neg"),
+    usable = _is_usable(score, label)
+    # Unusable rows stay as rows without counts, so every group is reported.
+    per_score = (
+        df.select(*group_cols, F.when(usable, F.col(score)).alias("__score"), F.when(usable, F.col(label)).alias("__label"))
+        .groupBy(*group_cols, "__score")
+        .agg(F.count_if(F.col("__label") == 1).cast(_DEC).alias("pos"), F.count_if(F.col("__label") == 0).cast(_DEC).alias("neg"))
+    )
+    ranged = per_score.repartitionByRange(*group_cols, "__score").withColumn("__part", F.spark_partition_id())
+    within = Window.partitionBy("__part", *group_cols).orderBy("__score").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        ranged.withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0)).cast(_DEC))
+        .groupBy("__part", *group_cols)
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum(F.col("pos") * (F.col("below") * 2 + F.col("neg"))).alias("two_u"))
     )
-    per_score = per_score.select(*group_cols, "first", "pos", "neg").unionByName(_no_rows(df, group_cols, "first"))
-    pos, neg, first = F.col("pos"), F.col("neg"), F.col("first")
-    sums = per_score.groupBy(*group_cols).agg(
-        F.sum(pos).alias("P"),
-        F.sum(neg).alias("N"),
-        F.sum(pos * (first - 1) * 2).alias("below2"),
-        F.sum(pos * pos).alias("pos_sq"),
-        F.sum(pos * neg).alias("tied"),
+    earlier = Window.partitionBy(*group_cols).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("neg").over(earlier), F.lit(0)).cast(_DEC)
+    sums = (
+        slices.withColumn("before", before)
+        .groupBy(*group_cols)
+        .agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(F.col("two_u") + F.col("pos") * F.col("before") * 2).alias("two_u"))
     )
-    two_u = F.col("below2") - (F.col("P") * F.col("P") - F.col("pos_sq")) + F.col("tied")
-    return _finish(sums, group_cols, two_u.cast("double") / 2)
+    return _finish(sums, group_cols, F.col("two_u").cast("double") / 2)
 
 
 def _no_rows(df: DataFrame, group_cols: list[str], *others: str) -> DataFrame:
@@ -108,7 +108,7 @@ def binned_auc(
     ``groups x bins`` rows. positives and negatives are exact.
     """
     group_cols = list(group_cols)
-    rows = _usable(df, score, label).select(*group_cols, score, label)
+    rows = df.where(_is_usable(score, label)).select(*group_cols, score, label)
     cuts = [c for c in _quantile_cuts(rows, score, bins) if c not in (float("-inf"), float("inf"))]
     splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     binned = Bucketizer(splits=splits, inputCol=score, outputCol="bin").transform(

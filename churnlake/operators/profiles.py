@@ -135,3 +135,24 @@ def late_landing(
         F.count_if(delay > late_after_days).alias("late_rows"),
         F.max(delay).alias("max_delay_days"),
     )
+
+
+def segment_errors(
+    scored: DataFrame, segments: dict[str, str], label: str, probability: str = "probability", threshold: float = 0.5
+) -> DataFrame:
+    """Error rates of a 0/1 prediction (``probability > threshold``) for every
+    value of some columns, given as {reported name: column of doubles}. A rate
+    is null where no row has the label that it is a share of."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("attribute"), F.col(c).alias("segment")) for n, c in segments.items()]))
+    called = (F.col(probability) > threshold).cast("double")
+    return (
+        scored.select(pairs.alias("s"), F.col(label).alias("label"), F.col(probability).alias("p"), called.alias("called"))
+        .groupBy("s.attribute", "s.segment")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("label") == 1).alias("churners"),
+            F.avg("p").alias("mean_probability"),
+            F.avg(F.when(F.col("label") == 0, F.col("called"))).alias("false_positive_rate"),
+            F.avg(F.when(F.col("label") == 1, 1 - F.col("called"))).alias("false_negative_rate"),
+        )
+    )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import config
-from churnlake.functions.numbers import parse_number
+from churnlake.functions.numbers import finite_or_null, parse_number
+from churnlake.operators import prepare
 from churnlake.operators.auc import binned_auc, exact_auc
+from churnlake.operators.profiles import segment_errors
 from churnlake.operators.split import stratified_split, with_label
-from churnlake.plans.prepare_jobs import prepare_snapshot
+from churnlake.plans.prepare_jobs import KEY_COPY, prepare_snapshot
 from churnlake.plans.sql_parts import label_sql, number_sql
 from churnlake.plans.training_jobs import snapshot_model, usable_label
 from churnlake.sources.tables import snapshots
@@ -48,8 +50,8 @@ def feature_screening_auc(spark: SparkSession, sf_dir: str, split: str = "train"
     date, on one split - a ranking of single features before training.
 
     Values above 0.5 mean a higher value goes with leaving. The attributes
-    are unpivoted into (feature, score) rows and ranked per (date, feature)
-    by the skew-safe ranking, so each pair of date and feature is exact.
+    are unpivoted into (feature, score) rows, which are counted per distinct
+    score before anything is shuffled.
     """
     rows = all_snapshot_splits(spark, sf_dir, list(config.ATTRIBUTES)).where(F.col("split") == split)
     pairs = F.explode(
@@ -135,6 +137,26 @@ def evaluate_test_split(
     )
 
 
+def prediction_bias_by_segment(
+    spark: SparkSession,
+    sf_dir: str,
+    snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT,
+) -> DataFrame:
+    """Errors of the snapshot's model on its test split, per decade of age,
+    education level and customer category, to see whom it treats differently."""
+    model, _ = snapshot_model(spark, sf_dir, snapshot_date)
+    prep = prepare_snapshot(spark, sf_dir, snapshot_date)
+    segments = {
+        "age": F.floor(finite_or_null(F.col("age")) / 10).cast("double") * 10,
+        "ed": finite_or_null(F.col("ed")),
+        "custcat": finite_or_null(F.col("custcat")),
+    }
+    rows = prep.coerced["test"].where(usable_label()).withColumns({f"__{c}": v for c, v in segments.items()})
+    passed = [KEY_COPY, *(f"__{c}" for c in segments)]
+    scored = model.score(prepare.align_to_columns(rows, prep.features, passthrough=passed))
+    return segment_errors(scored, {c: f"__{c}" for c in segments}, config.LABEL, threshold=config.PREDICTION_THRESHOLD)
+
+
 def _screening_sql() -> str:
     values = ",\n      ".join(
         f"('{c}', {number_sql(c, allow_infinity=False)})" for c in config.ATTRIBUTES

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake import config
@@ -191,31 +191,55 @@ def write_run_metrics(spark: SparkSession, sf_dir: str, out: str | None = None)
     return publish_run_metrics(metrics, out)
 
 
-def approved_version_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each group's serving version with the AUC read from its archive.
+def with_archive_metrics(versions: DataFrame, archives: DataFrame) -> DataFrame:
+    """``versions`` with the ``metrics_status`` and ``validation_auc`` of the
+    archive at their ``artifact_path`` (the newest one there).
 
-    Only the archives of serving versions are opened: the archive table is
+    Only the archives that they name are opened: the archive table is
     semi-joined to them before any bytes are decompressed.
     """
-    serving = reg.latest_approved(read_table(spark, sf_dir, "model_versions")).select(
-        "model_group", "version", "artifact_path"
-    )
-    archives = read_table(spark, sf_dir, "model_archives")
     wanted = archives.join(
-        serving.select(F.col("artifact_path").alias("archive_path")).distinct(), "archive_path", "left_semi"
+        versions.select(F.col("artifact_path").alias("archive_path")).distinct(), "archive_path", "left_semi"
     )
     newest = wanted.groupBy("archive_path").agg(
         F.max_by(F.struct("run_id", "content"), F.struct("modified_at", "run_id")).alias("a")
     ).select("archive_path", "a.run_id", F.col("a.content").alias("content"), F.lit(None).alias("model_group"))
     metrics = arch.archive_metrics(newest).select(
-        F.col("archive_path").alias("artifact_path"), "status", "validation_auc"
+        F.col("archive_path").alias("artifact_path"), F.col("status").alias("found"), F.col("validation_auc").alias("auc")
+    )
+    return versions.join(metrics, "artifact_path", "left").select(
+        *[versions[c] for c in versions.columns],
+        F.coalesce("found", F.lit("no_archive")).alias("metrics_status"),
+        F.when(F.col("found") == "ok", F.col("auc")).alias("validation_auc"),
+    )
+
+
+def approved_version_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each group's serving version with the AUC read from its archive."""
+    serving = reg.latest_approved(read_table(spark, sf_dir, "model_versions")).select("model_group", "version", "artifact_path")
+    return with_archive_metrics(serving, read_table(spark, sf_dir, "model_archives")).drop("artifact_path")
+
+
+def version_auc_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The AUC of each group's versions in creation order, with the change
+    against the last approved version before, to see whether models improve."""
+    current = reg.current_versions(read_table(spark, sf_dir, "model_versions")).select(
+        "model_group", "version", "created_at", "status", "artifact_path"
     )
-    joined = serving.join(metrics, "artifact_path", "left")
-    return joined.select(
+    known = with_archive_metrics(current, read_table(spark, sf_dir, "model_archives"))
+    in_order = Window.partitionBy("model_group").orderBy("created_at", "version")
+    approved = F.when((F.col("status") == config.STATUS_APPROVED) & (F.col("metrics_status") == "ok"), F.col("validation_auc"))
+    previous = F.last(approved, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return known.select(
         "model_group",
         "version",
-        F.coalesce(F.col("status"), F.lit("no_archive")).alias("metrics_status"),
-        F.when(F.col("status") == "ok", F.col("validation_auc")).alias("validation_auc"),
+        F.row_number().over(in_order).alias("position"),
+        "created_at",
+        "status",
+        "metrics_status",
+        "validation_auc",
+        previous.alias("previous_approved_auc"),
+        (F.col("validation_auc") - previous).alias("auc_change"),
     )
 
 
@@ -229,4 +253,5 @@ __all__ = [
     "extract_archive_metrics",
     "write_run_metrics",
     "approved_version_metrics",
+    "version_auc_trend",
 ]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from churnlake.operators.auc import binned_auc, exact_auc
+from churnlake.operators.profiles import segment_errors
 
 
 def brute_auc(rows):
@@ -88,3 +89,19 @@ def test_binned_auc_within_bound_on_tables(spark, sf_mid):
     exact = duck_connect(sf_mid).sql(evaluation_jobs.validation_pairs_sql("longten", by_date=False)).fetchall()[0]
     assert (got["positives"], got["negatives"]) == (exact[1], exact[2])
     assert abs(got["auc"] - exact[3]) < 0.01
+
+
+def test_groups_without_usable_rows_are_reported(spark):
+    rows = [("a", None, 1), ("a", 1.0, None), ("b", 1.0, 0), ("b", 2.0, 1), (None, float("nan"), 0)]
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    got = {r["g"]: tuple(r)[1:] for r in exact_auc(df, "score", "label", ["g"]).collect()}
+    assert got == {"a": (0, 0, None), "b": (1, 1, 1.0), None: (0, 0, None)}
+    assert tuple(exact_auc(df.where("false"), "score", "label").first()) == (0, 0, None)
+
+
+def test_segment_errors(spark):
+    rows = [(1.0, 0, 0.9), (1.0, 0, 0.1), (1.0, 1, 0.2), (None, 1, 0.7)]
+    df = spark.createDataFrame(rows, "level double, churn int, probability double")
+    got = {r["segment"]: tuple(r)[2:] for r in segment_errors(df, {"ed": "level"}, "churn").collect()}
+    assert got[1.0][:2] == (3, 1) and got[1.0][3:] == (0.5, 1.0)
+    assert got[None] == (1, 1, 0.7, None, 0.0)

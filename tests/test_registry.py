@@ -104,3 +104,20 @@ def test_extract_and_publish(spark, sf_mid, scratch_dir):
     assert sorted(again) == sorted(published)
     shown = registry_jobs.approved_version_metrics(spark, sf_mid).collect()
     assert all(r["metrics_status"] in {"ok", "missing", "invalid", "corrupt", "no_archive"} for r in shown)
+
+
+def test_auc_trend_compares_with_the_last_approved_version(spark, sf_small):
+    rows = registry_jobs.version_auc_trend(spark, sf_small).collect()
+    assert len(rows) == registry_jobs.current_version_state(spark, sf_small).count()
+    last: dict[str, float] = {}
+    place: dict[str, int] = {}
+    for r in sorted(rows, key=lambda r: (r["model_group"], r["created_at"], r["version"])):
+        group = r["model_group"]
+        place[group] = place.get(group, 0) + 1
+        assert r["position"] == place[group]
+        assert r["previous_approved_auc"] == last.get(group)
+        known = r["validation_auc"] is not None and group in last
+        assert r["auc_change"] == (r["validation_auc"] - last[group] if known else None)
+        if r["status"] == "Approved" and r["metrics_status"] == "ok":
+            last[group] = r["validation_auc"]
+    assert last
