@@ -50,6 +50,17 @@ def _bits(h: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (h & np.uint64(size - 1)).astype(np.int64), ((h >> np.uint64(32)) & np.uint64(size - 1)).astype(np.int64)
 
 
+def _has(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _set(bits: np.ndarray, at: np.ndarray) -> None:
+    """Set the bits at sorted positions."""
+    if len(at):
+        where, begin = np.unique(at >> 3, return_index=True)
+        bits[where] |= np.bitwise_or.reduceat(np.uint8(128) >> (at & 7).astype(np.uint8), begin)
+
+
 def _once_per_row(row: np.ndarray, h: np.ndarray) -> np.ndarray:
     return np.unique(h ^ ta.mix(row.astype(np.uint64)), return_index=True)[1]
 
@@ -58,18 +69,18 @@ def seen_twice(texts: DataFrame, min_chars: int, size: int = FILTER_BITS) -> np.
     """The second filter, as packed bits: at most ``size / 8`` bytes."""
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
+        once, twice = np.zeros(size // 8, dtype=np.uint8), np.zeros(size // 8, dtype=np.uint8)
         for batch in batches:
             for _, _, data, offsets in ta.text_slices(batch.column(0)):
                 row, _, _, h, _ = line_keys(data, offsets, min_chars)
                 at = np.concatenate(_bits(h[_once_per_row(row, h)], size))
                 at, n = np.unique(at, return_counts=True)
-                twice[at[once[at] | (n > 1)]] = True
-                once[at] = True
+                _set(twice, at[_has(once, at) | (n > 1)])
+                _set(once, at)
         for name, bits in (("once", once), ("twice", twice)):
-            at = np.flatnonzero(bits)
-            blocks, begin = np.unique(at // BLOCK_BITS, return_index=True)
-            parts = [p.astype(np.uint32).tobytes() for p in np.split(at % BLOCK_BITS, begin[1:])] if len(at) else []
+            by_block = bits.reshape(-1, BLOCK_BITS // 8)
+            blocks = np.flatnonzero(by_block.any(axis=1))
+            parts = [np.flatnonzero(np.unpackbits(by_block[b])).astype(np.uint32).tobytes() for b in blocks]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(blocks, pa.int64()), pa.array([name == "twice"] * len(blocks), pa.bool_()), pa.array(parts, pa.binary())],
                 ["block", "twice", "bits"],
@@ -97,7 +108,7 @@ def seen_twice(texts: DataFrame, min_chars: int, size: int = FILTER_BITS) -> np.
 def _suspected(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
     hit = np.ones(len(h), dtype=bool)
     for at in _bits(h, 8 * len(bits)):
-        hit &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+        hit &= _has(bits, at)
     return hit
 
 
