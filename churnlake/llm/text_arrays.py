@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that are worked on at once, and that make one batch of results.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BATCH_BYTES = 8 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
