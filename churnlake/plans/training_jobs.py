@@ -86,8 +86,9 @@ def fit_snapshot(
     )
     by = {(r["s"], bool(r["u"])): r["count"] for r in counts}
     train_rows = by.get(("train", True), 0)
-    if train_rows == 0:
-        raise ValueError("the train split has no row with a usable 0/1 label")
+    for name in ("train", "validation"):
+        if not by.get((name, True)):
+            raise ValueError(f"the {name} split has no row with a usable 0/1 label")
     model = fit_churn_model(train.where(usable_label()), prep.features, settings=settings)
     scored = model.score(validation.where(usable_label()))
     auc = exact_auc(scored, "probability", config.LABEL).first()["auc"]
@@ -121,25 +122,29 @@ def _summary_frame(spark: SparkSession, summary: dict) -> DataFrame:
     return spark.createDataFrame([row], TRAIN_SUMMARY_SCHEMA)
 
 
+def train_snapshot(
+    spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str, settings: TreeSettings = TreeSettings()
+) -> tuple[ChurnModel, dict]:
+    """Fit a model on one snapshot's train split, save it with its feature list
+    in the model store and write the run's metrics ``{validation_auc}``."""
+    day = _as_date(snapshot_date)
+    key = _snapshot_key(spark, sf_dir, day, settings)
+    model, summary = fit_snapshot(spark, prepare_snapshot(spark, sf_dir, day), settings)
+    model_store.save_run(spark, model_store_root(spark), key, model, summary)
+    write_run_metrics(spark, run_metrics_root(spark), key, {"validation_auc": summary["validation_auc"]})
+    return model, summary
+
+
 def train_churn_model(
     spark: SparkSession,
     sf_dir: str,
     snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Fit boosted trees on one snapshot's train split and report validation AUC.
-
-    Saves the model with its feature list in the model store and writes the
-    run's metrics ``{validation_auc}``. Raises when train has no usable label
-    or only one class.
-    """
-    day = _as_date(snapshot_date)
-    key = _snapshot_key(spark, sf_dir, day, settings)
-    prep = prepare_snapshot(spark, sf_dir, day)
-    model, summary = fit_snapshot(spark, prep, settings)
-    model_store.save_run(spark, model_store_root(spark), key, model, summary)
-    write_run_metrics(spark, run_metrics_root(spark), key, {"validation_auc": summary["validation_auc"]})
-    return _summary_frame(spark, summary)
+    """Fit boosted trees on one snapshot's train split, save the model and
+    report validation AUC. Raises when train or validation has no usable
+    label, or train only one class."""
+    return _summary_frame(spark, train_snapshot(spark, sf_dir, snapshot_date, settings)[1])
 
 
 def snapshot_model(
@@ -153,12 +158,7 @@ def snapshot_model(
     day = _as_date(snapshot_date)
     key = _snapshot_key(spark, sf_dir, day, settings)
     found = model_store.load_run(spark, model_store_root(spark), key)
-    if found is not None:
-        return found
-    train_churn_model(spark, sf_dir, day, settings)
-    found = model_store.load_run(spark, model_store_root(spark), key)
-    assert found is not None
-    return found
+    return found or train_snapshot(spark, sf_dir, day, settings)
 
 
 def fit_boosted_trees(
@@ -167,8 +167,8 @@ def fit_boosted_trees(
     snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Settings of the fitted model, its train rows and its AUC on them."""
-    model, summary = snapshot_model(spark, sf_dir, snapshot_date, settings)
+    """Fit boosted trees and report their settings, train rows and AUC on them."""
+    model, _ = train_snapshot(spark, sf_dir, snapshot_date, settings)
     prep = prepare_snapshot(spark, sf_dir, snapshot_date)
     train = prep.prepared["train"].where(usable_label())
     fit = exact_auc(model.score(train), "probability", config.LABEL)
@@ -193,9 +193,9 @@ def fit_with_missing_values(
     sf_dir: str,
     snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT,
 ) -> DataFrame:
-    """Validation rows scored by the model that routes missing cells either
-    way, with the number of missing cells per row."""
-    model, _ = snapshot_model(spark, sf_dir, snapshot_date)
+    """Fit a model that routes missing cells either way and score validation
+    with it, with the number of missing cells per row."""
+    model, _ = train_snapshot(spark, sf_dir, snapshot_date)
     prep = prepare_snapshot(spark, sf_dir, snapshot_date)
     validation = prep.prepared["validation"].where(F.col(config.LABEL).isNotNull())
     validation = validation.withColumn("__missing", missing_cells(prep.features))
@@ -325,7 +325,7 @@ def score_snapshot_customers(
     day = _as_date(snapshot_date)
     model, _ = snapshot_model(spark, sf_dir, day)
     out = out or workspace(spark, "predictions")
-    rows = snapshots(spark, sf_dir, day).distinct()
+    rows = snapshots(spark, sf_dir, day).drop(config.NOTE).distinct()
     features = prepare.coerce_numeric(
         rows.withColumn(KEY_COPY, F.col(config.KEY)), passthrough=[KEY_COPY, "snapshot_date"],
         drop=("loaded_at",),
@@ -351,6 +351,7 @@ def score_snapshot_customers(
 
 __all__ = [
     "train_churn_model",
+    "train_snapshot",
     "snapshot_model",
     "fit_boosted_trees",
     "fit_with_missing_values",

@@ -5,9 +5,7 @@ register the split tables (the session's one catalogued split dataset), train an
 archive metrics, register archives as versions, approve each group's newest
 version, and score the request log with the approved versions. Every step is
 one of the library's jobs; the result reports each step's output rows and
-wall time. Training reuses a stored model fitted on identical rows with
-identical settings, and fits one otherwise (its row count is the number of
-features).
+wall time (for training, the rows that the model was fitted on).
 """
 
 from __future__ import annotations
@@ -47,7 +45,7 @@ def run_churn_workflow(
     step("split", lambda: split_jobs.split_snapshot(
         spark, sf_dir, snapshot_date, base=join_path(out, "splits")).count())
     step("catalog", lambda: io_jobs.register_split_tables(spark, sf_dir).count())
-    step("train", lambda: len(training_jobs.snapshot_model(spark, sf_dir, snapshot_date)[1]["features"]))
+    step("train", lambda: training_jobs.train_snapshot(spark, sf_dir, snapshot_date)[1]["train_rows"])
     metrics = arch.archive_metrics(read_table(spark, sf_dir, "model_archives"))
     step("metrics", lambda: registry_jobs.publish_run_metrics(metrics, join_path(out, "run_metrics")).count())
     table = VersionTable.seeded(spark, join_path(out, "registry"), read_table(spark, sf_dir, "model_versions"))
