@@ -11,7 +11,7 @@ Exact copies of an n-gram set form one class, and only classes are compared.
 3. In each n-gram's list, every class is paired with one centre only. Pairs are
    checked by partial overlaps, counted per fragment and summed.
 4. Linked classes form groups. Only pairs across groups that could still reach
-   the threshold by size, position and centre are checked as well, so a large group of
+   the threshold by size, position and bitmap are checked as well, so a large group of
    near copies costs one pair per member, and no link between groups is lost.
 
 Defined results for odd input: null text and text without words have an empty
@@ -36,6 +36,8 @@ from churnlake.operators.ordering import scratch_table
 FRAGMENT_GRAMS = 2_000_000
 #: Fragments in which the overlaps of pairs are counted.
 PAIR_FRAGMENTS = 4
+#: Words of 64 bits, a power of two, in the bitmap that bounds what two sets share.
+SIGNATURE_WORDS = 16
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,6 +150,13 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return scratch_table(partial.groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both")), "overlaps")
 
 
+def _signatures(shared: DataFrame) -> DataFrame:
+    """Per class, a bitmap in which each shared n-gram flips one bit. Bits that
+    differ between two classes come from n-grams that only one of them has."""
+    word, bit = F.expr(f"(gram >> 6) & {SIGNATURE_WORDS - 1}"), F.expr("shiftleft(1L, CAST(gram & 63 AS INT))")
+    return shared.groupBy("digest").agg(*[F.bit_xor(F.when(word == i, bit).otherwise(0)).alias(f"bits{i}") for i in range(SIGNATURE_WORDS)])
+
+
 def _linked(overlaps: DataFrame, percent: int) -> DataFrame:
     return overlaps.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
@@ -175,20 +184,10 @@ def similar_classes(grams: DataFrame, percent: int) -> DataFrame:
     links = _linked(overlaps, percent)
     groups = components(links)
 
-    # Each class's nearest centre, and what it has in common with it.
-    hubs = overlaps.groupBy(F.col("a").alias("of")).agg(F.max(F.struct("both", F.col("b").alias("hub"))).alias("near"))
-    hub_part = F.coalesce("near.both", "shared")
     placed = scratch_table(
-        prefix.join(groups, prefix["digest"] == groups["node"], "left").join(hubs, prefix["digest"] == hubs["of"], "left").select(
-            "gram",
-            "digest",
-            "n",
-            (F.col("shared") - F.col("place") + 1).alias("left"),
-            F.coalesce("component", "digest").alias("component"),
-            F.coalesce("near.hub", "digest").alias("hub"),
-            hub_part.alias("hub_part"),
-            (F.col("shared") - hub_part).alias("own_part"),
-        ),
+        prefix.join(groups, prefix["digest"] == groups["node"], "left")
+        .select("gram", "digest", "n", "shared", (F.col("shared") - F.col("place") + 1).alias("left"), F.coalesce("component", "digest").alias("component"))
+        .join(_signatures(shared), "digest"),
         "prefixes",
     )
     counted = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -198,18 +197,17 @@ def similar_classes(grams: DataFrame, percent: int) -> DataFrame:
     )
     # A pair across groups has a member outside the list's largest group. Two
     # sets have at most this in common: what is left of both from this n-gram
-    # on, and, under one centre, the smaller part inside it and outside it.
+    # on, and half of what their sizes add up to beyond the bits that differ.
     outside = placed.join(largest, "gram").where("component != largest").drop("largest", "groups")
     x, y = outside.alias("x"), placed.alias("y")
-    under_hub = F.when(
-        F.col("x.hub") == F.col("y.hub"), F.least("x.hub_part", "y.hub_part") + F.least("x.own_part", "y.own_part")
-    ).otherwise(F.col("x.left"))
+    differing = sum(F.bit_count(F.col(f"x.bits{i}").bitwiseXOR(F.col(f"y.bits{i}"))) for i in range(SIGNATURE_WORDS))
+    common = F.least("x.left", "y.left", (F.col("x.shared") + F.col("y.shared") - differing) / 2)
     across = (
         x.join(
             y,
             (F.col("x.gram") == F.col("y.gram"))
             & (F.col("x.component") != F.col("y.component"))
-            & ((100 + percent) * F.least(F.col("x.left"), F.col("y.left"), under_hub) >= percent * (F.col("x.n") + F.col("y.n"))),
+            & ((100 + percent) * common >= percent * (F.col("x.n") + F.col("y.n"))),
         )
         .select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
         .distinct()
