@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlake import config
 from churnlake.operators import profiles
-from churnlake.operators.split import stratified_split, with_label
+from churnlake.operators.split import stratified_split, tag_splits, with_label
 from churnlake.session import source_key, workspace
 from churnlake.sources import split_store
 from churnlake.sources.tables import snapshots
@@ -64,7 +64,7 @@ def split_snapshot_frame(
 ) -> DataFrame:
     """Split ``rows`` (raw base-table rows of one date), overwrite the date's
     three folders under ``base`` and return the rows read back from them."""
-    labelled = stratified_split(with_label(rows))
+    labelled = tag_splits(with_label(rows))
     split_store.write_snapshot_splits(labelled, base, snapshot_date, SPLIT_FILE_COLUMNS)
     return read_back_snapshot(spark, base, snapshot_date)
 
@@ -222,13 +222,13 @@ def backfill_snapshot_splits(
     folders, and report rows and the first and last customer_id per date,
     label and split.
 
-    All dates are ranked in one range-partitioned pass keyed by
-    ``(snapshot_date, label, customer_id)``, so the hot date is spread over
-    many tasks like every other.
+    One range-partitioned pass ranks the ``(snapshot_date, label, customer_id)``
+    of all dates, so the hot date is spread over many tasks like every other;
+    whole rows are only scanned and written.
     """
     base = base or default_split_base(spark, sf_dir)
     rows = with_label(snapshots(spark, sf_dir))
-    labelled = stratified_split(rows, group_cols=["snapshot_date"])
+    labelled = tag_splits(rows, group_cols=["snapshot_date"])
     empty = _empty_splits(labelled)
     split_store.write_all_snapshot_splits(labelled, base, SPLIT_FILE_COLUMNS, empty=empty)
     return labelled.groupBy("snapshot_date", config.LABEL, "split").agg(
@@ -246,7 +246,7 @@ def _empty_splits(labelled: DataFrame) -> list[tuple[str, _dt.date]]:
     of class sizes; only dates x splits rows reach the driver.
     """
     sizes = labelled.groupBy("snapshot_date", config.LABEL).agg(
-        F.max("group_total").alias("n")
+        F.count(F.lit(1)).alias("n")
     )
     n = F.col("n")
     train = F.floor(n * config.TRAIN_PCT / 100)

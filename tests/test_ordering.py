@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from churnlake.operators.ordering import ordered_positions
-from churnlake.operators.split import stratified_split
+from churnlake.operators.split import stratified_split, tag_splits
 
 
 def _rows():
@@ -59,3 +61,21 @@ def test_small_classes(spark):
         df = spark.createDataFrame([(i, 0) for i in range(n)], "customer_id bigint, churn int")
         got = {r["split"]: r["count"] for r in stratified_split(df).groupBy("split").count().collect()}
         assert (got.get("train", 0), got.get("validation", 0), got.get("test", 0)) == (tr, va, te), n
+
+
+def test_tags_equal_the_numbered_split(spark):
+    """Also where a third of all rows share one key, which a cut runs through."""
+    df = spark.createDataFrame(_rows(), "customer_id bigint, churn int").withColumn("note", F.lit("wide"))
+    count = lambda split: sorted(map(tuple, split.groupBy("churn", "customer_id", "split").count().collect()), key=str)
+    tagged = tag_splits(df.repartition(5))
+    assert tagged.columns == ["customer_id", "churn", "note", "split"]
+    assert count(tagged) == count(stratified_split(df))
+    one_key = df.where("customer_id = 7 AND churn = 1")
+    assert count(tag_splits(one_key)) == count(stratified_split(one_key))
+    assert tag_splits(df.where("false")).count() == 0
+
+
+def test_whole_rows_are_not_shuffled(spark):
+    df = spark.range(500).select(F.col("id").alias("customer_id"), (F.col("id") % 2).cast("int").alias("churn"), F.lit("wide").alias("note"))
+    plan = tag_splits(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
