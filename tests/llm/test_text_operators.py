@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -150,6 +151,22 @@ def test_large_group_of_near_copies(spark):
     assert all(r.component_id == (0 if r.doc_id < 60 else r.doc_id) for r in found)
 
 
+def test_links_around_the_threshold_equal_brute_force(spark):
+    """Many versions of one text, most pairs of which lie close to the threshold."""
+    rnd = random.Random(5)
+    rows = [(i, edited(*(rnd.randrange(0, 200, 10) for _ in range(rnd.choice([6, 7, 8]))))) for i in range(150)]
+    sets = [{tuple(w[k : k + 5]) for k in range(196)} for w in (t.split() for _, t in rows)]
+    group = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 2 < len(set(group)) < 148
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_shared_lines_stay_once(docs, no_docs):
     cleaned = {(r.doc_id, r.text): r.lines for r in drop_shared_lines(docs).collect()}
     assert cleaned[14, SHARED].text == SHARED and cleaned[None, SHARED].n_dropped == 1
