@@ -33,7 +33,8 @@ from churnlake.operators.ordering import scratch_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|head|noscript|template|svg|iframe|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|noscript|template|svg|iframe|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<title\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:.*?</title\s*>|[^<]*)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -48,7 +49,8 @@ INLINE = frozenset(
 )
 #: Tags that an opening tag of the same group ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-VOID = frozenset("hr meta link base col embed source track area param".split())
+#: Tags that open no element. The head is one, as its end tag may be left out; what it holds is hidden by itself.
+VOID = frozenset("head hr meta link base col embed source track area param".split())
 #: Parts of a page that are not the article, by tag and by words in class, id or role.
 OUTSIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 OUTSIDE_WORDS = frozenset(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from churnlake.llm.revisits import resolve_revisits
-from churnlake.llm.wrappers import EVIDENCE, align, extract_main_text, fold, template_text, wrapper_of
+from churnlake.llm.wrappers import EVIDENCE, align, extract_main_text, fold, main_text, template_text, wrapper_of
 
 
 def page(i: int, extra: str = "") -> str:
@@ -35,6 +35,11 @@ def test_main_text_without_template_parts(spark):
     assert extract_main_text(pages.where("false")).count() == 0
 
 
+def test_head_ends_without_its_end_tag():
+    for start in ("<head><title>t</title><body>", "<html><head><meta charset=utf-8><title>a <b> c</title>", "<head><title>t</title></head><body>", "<head><title>t<body>"):
+        assert main_text(f"{start}<article><p>Text</article>", {}) == "Text"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [
