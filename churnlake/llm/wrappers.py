@@ -22,6 +22,7 @@ import html as entities
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -41,7 +42,7 @@ TOKEN = re.compile(
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORD = re.compile(r"[a-z]+")
+NOT_LETTERS = re.compile(r"[^a-z]+")
 #: Tags that run within a block of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data dfn em font i img input ins kbd label mark q s samp small span strike strong "
@@ -51,27 +52,42 @@ INLINE = frozenset(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Tags that open no element. The head is one, as its end tag may be left out; what it holds is hidden by itself.
 VOID = frozenset("head hr meta link base col embed source track area param".split())
-#: Parts of a page that are not the article, by tag and by words in class, id or role.
+#: Parts of a page that are not the article, by tag and by whole names in class, id or role.
 OUTSIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar widget footer header masthead comment comments disqus replies cookie cookies consent notice notices alert "
     "popup modal newsletter subscribe signup login search share sharing social related recommended pagination pager".split()
 )
+#: Words that with one of the above still name such a part: "top-menu", "comment-list".
+PLACES = "top bottom left right main site page global primary secondary".split()
+PARTS = "list box bar area block links buttons form items posts articles".split()
+OUTSIDE_NAMES = OUTSIDE_WORDS.union(
+    (f"{a}-{b}" for a in PLACES for b in OUTSIDE_WORDS), (f"{a}-{b}" for a in OUTSIDE_WORDS for b in [*PARTS, *OUTSIDE_WORDS])
+)
 EVIDENCE = 5
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(path, text) of every block of text in page order; the path names the
-    block's elements with their classes."""
-    path: list[tuple[str, str]] = []
+class Element:
+    """An element of a page: its tag, and its label, which adds its names."""
+
+    __slots__ = ("tag", "label")
+
+    def __init__(self, tag: str, names: str):
+        self.tag, self.label = tag, f"{tag} {names}".strip()
+
+
+def blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
+    """(path, text) of every block of text in page order; the path holds the
+    elements around the block, from the outermost on."""
+    path: list[Element] = []
     parts: list[str] = []
 
     def flush():
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(label for _, label in path), text
+            yield tuple(path), text
 
     for m in TOKEN.finditer(html):
         if m["text"] is not None:
@@ -83,7 +99,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 parts.append(" ")
             continue
         yield from flush()
-        open_tags = [t for t, _ in path]
+        open_tags = [e.tag for e in path]
         if m["close"]:
             if tag in open_tags:
                 del path[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
@@ -96,20 +112,50 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             open_tags.pop()
         if tag not in VOID:
             names = " ".join(filter(None, (g for found in NAMES.findall(m["attrs"]) for g in found))).lower()
-            path.append((tag, f"{tag} {names}".strip()))
+            path.append(Element(tag, names))
     yield from flush()
 
 
-def outside(path: tuple[str, ...]) -> bool:
-    """Whether a block lies in a part of the page that is not the article."""
+def label_of(path: tuple[Element, ...]) -> str:
+    return "/".join(e.label for e in path)
+
+
+@lru_cache(4096)
+def named_outside(label: str, in_article: bool) -> bool:
+    """Whether an element's names say that it is not the article. A header
+    within the article belongs to it."""
+    names = {NOT_LETTERS.sub("-", name).strip("-") for name in label.split()[1:]} & OUTSIDE_NAMES
+    return any(not (in_article and name.endswith("header")) for name in names)
+
+
+def around_article(page: list[tuple[tuple[Element, ...], str]]) -> set[Element]:
+    """The page's article and main element with all elements around them: the
+    longest of each, but an article with less than half of the main element's
+    text is a part of the page like a reader's comment."""
+    size: dict[Element, int] = {}
+    paths: dict[Element, tuple[Element, ...]] = {}
+    for path, text in page:
+        for depth, e in enumerate(path, 1):
+            if e.tag in ("article", "main"):
+                size[e] = size.get(e, 0) + len(text)
+                paths[e] = path[:depth]
+    longest = {tag: max((e for e in size if e.tag == tag), key=size.get, default=None) for tag in ("article", "main")}
+    article, main = longest["article"], longest["main"]
+    if article and main and 2 * size[article] < size[main]:
+        article = None
+    return {*paths.get(article, ()), *paths.get(main, ())}
+
+
+def outside(path: tuple[Element, ...], around: set[Element]) -> bool:
+    """Whether a block lies in a part of the page that is not the article.
+    Names of the elements in ``around`` don't count."""
     in_article = False
-    for label in path:
-        tag, _, names = label.partition(" ")
-        if tag in OUTSIDE_TAGS or (tag == "header" and not in_article):
+    for e in path:
+        if e.tag in OUTSIDE_TAGS or (e.tag == "header" and not in_article):
             return True
-        if tag not in ("html", "body") and not OUTSIDE_WORDS.isdisjoint(WORD.findall(names)):
+        if e.tag not in ("html", "body") and e not in around and named_outside(e.label, in_article):
             return True
-        in_article |= tag in ("article", "main")
+        in_article |= e.tag in ("article", "main")
     return False
 
 
@@ -179,7 +225,7 @@ def align(a: list[list], b: list[list]) -> list[list]:
 def wrapper_of(html: str) -> list[list]:
     """The wrapper of a single page."""
     page = xxhash.xxh32_intdigest(html)
-    return fold([["/".join(path), False, False, xxhash.xxh64_hexdigest(text), [page]] for path, text in blocks(html)])
+    return fold([[label_of(path), False, False, xxhash.xxh64_hexdigest(text), [page]] for path, text in blocks(html)])
 
 
 def template_text(wrapper: list[list]) -> dict[str, str]:
@@ -190,10 +236,12 @@ def template_text(wrapper: list[list]) -> dict[str, str]:
 
 def main_text(html: str, template: dict[str, str]) -> str:
     """The blocks of the article, with two line feeds between them."""
+    page = list(blocks(html))
+    around = around_article(page)
     return "\n\n".join(
         text
-        for path, text in blocks(html)
-        if not outside(path) and not (template and template.get("/".join(path)) == xxhash.xxh64_hexdigest(text))
+        for path, text in page
+        if not outside(path, around) and not (template and template.get(label_of(path)) == xxhash.xxh64_hexdigest(text))
     )
 
 

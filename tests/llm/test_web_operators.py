@@ -40,6 +40,18 @@ def test_head_ends_without_its_end_tag():
         assert main_text(f"{start}<article><p>Text</article>", {}) == "Text"
 
 
+def test_names_exclude_parts_but_never_the_article():
+    kept = [
+        "<main class='has-sidebar'><p>Text</main>", "<div class='content no-sidebar'><p>Text</div>", "<article><section id=related-work>Text</section></article>",
+        "<div class='content sidebar'><article class=search><p>Text</article></div>", "<div id=widget><main><p>Text</main></div>",
+        "<article><div class=header>Text</div></article>",
+    ]
+    dropped = "<div class='wide top-menu'>Menu</div><div class=comment-list><article>Reader</article></div><div id=ad-1>Buy</div><p class=notice>Notice"
+    for html in kept:
+        assert main_text(html, {}) == "Text"
+    assert main_text(f"<main><p>{'Long text ' * 9}</p>{dropped}</main>", {}) == ("Long text " * 9).strip()
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [
