@@ -9,7 +9,8 @@ wrappers are inferred per batch and then merged per host, so no task holds the
 pages of a whole host.
 
 A page's main text is what lies outside menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments, and is not template text.
+notices, adverts, forms and reader comments. Template text is left out too, but
+only around the article: a heading that all articles of a host share stays.
 
 Defined results for odd input: null or empty html gives an empty text; a null
 url belongs to a host of its own; unclosed or stray tags are repaired; repeated
@@ -65,6 +66,8 @@ PARTS = "list box bar area block links buttons form items posts articles".split(
 OUTSIDE_NAMES = OUTSIDE_WORDS.union(
     (f"{a}-{b}" for a in PLACES for b in OUTSIDE_WORDS), (f"{a}-{b}" for a in OUTSIDE_WORDS for b in [*PARTS, *OUTSIDE_WORDS])
 )
+#: Tags whose elements hold a single block of text or a part of a list or table.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table thead tbody tfoot tr td th figure figcaption address".split())
 EVIDENCE = 5
 
 
@@ -234,15 +237,31 @@ def template_text(wrapper: list[list]) -> dict[str, str]:
     return {label: text for label, _, _, text, pages in wrapper if text and len(pages) >= EVIDENCE}
 
 
+def article_region(own: list[tuple[Element, ...]]) -> Element | None:
+    """The innermost element around all blocks that are a page's own text; what
+    holds a single block, like a paragraph, is no region. None: the whole page."""
+    region = None
+    shortest = min(own, key=len, default=())
+    for depth, e in enumerate(shortest):
+        if e.tag in TEXT_TAGS or any(path[depth] is not e for path in own):
+            break
+        region = e
+    return region
+
+
 def main_text(html: str, template: dict[str, str]) -> str:
     """The blocks of the article, with two line feeds between them."""
     page = list(blocks(html))
     around = around_article(page)
-    return "\n\n".join(
-        text
-        for path, text in page
-        if not outside(path, around) and not (template and template.get(label_of(path)) == xxhash.xxh64_hexdigest(text))
-    )
+    page = [(path, text) for path, text in page if not outside(path, around)]
+    if template:
+        constant = [template.get(label_of(path)) == xxhash.xxh64_hexdigest(text) for path, text in page]
+        inside = [any(e.tag in ("article", "main") for e in path) for path, _ in page]
+        if any(constant) and not any(inside):
+            region = article_region([path for (path, _), same in zip(page, constant) if not same])
+            inside = [region is None or region in path for path, _ in page]
+        page = [block for block, same, within in zip(page, constant, inside) if within or not same]
+    return "\n\n".join(text for _, text in page)
 
 
 def host_templates(pages: DataFrame, salt: int = 64) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from churnlake.llm.revisits import resolve_revisits
 from churnlake.llm.wrappers import EVIDENCE, align, extract_main_text, fold, main_text, template_text, wrapper_of
@@ -52,6 +53,19 @@ def test_names_exclude_parts_but_never_the_article():
     assert main_text(f"<main><p>{'Long text ' * 9}</p>{dropped}</main>", {}) == ("Long text " * 9).strip()
 
 
+def test_constant_text_stays_within_the_article():
+    def texts(html):
+        pages = [html(i) for i in range(EVIDENCE + 1)]
+        template = template_text(reduce(align, map(wrapper_of, pages)))
+        return {main_text(p, template) for p in pages}
+
+    own = {f"Daily report\n\nText {i}" for i in range(EVIDENCE + 1)}
+    assert texts(lambda i: f"<div>Our slogan</div><article><h1>Daily report</h1><p>Text {i}</article>") == own
+    assert texts(lambda i: f"<div>Our slogan</div><div id=content><h1>Daily report</h1><p>Text {i}</div>") == own
+    assert texts(lambda i: f"<nav>{i}</nav><script>{i}</script><article><p>One text</article>") == {"One text"}
+    assert texts(lambda i: f"<nav>{i}</nav><div><p>One text</div>") == {"One text"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [
