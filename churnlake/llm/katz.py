@@ -1,27 +1,26 @@
 """A Katz backoff language model over words, trained and applied as Spark jobs.
 
-A text is its words, with A-Z folded to lower case, and one end token. The
-vocabulary holds the most frequent words, up to a fixed number; any other word
-is read as the unknown word, whose probability is shared out among such words
-by their own counts. Bigram counts are discounted by Good-Turing. What that
-frees goes to unseen successors through one backoff weight per context, set so
-that every context's distribution sums to one. Scoring recurses per token: the
-bigram if it was seen, else the backoff weight times the word's own
-probability, else the unknown word's share.
-
-Vocabulary and context records are broadcast, as their number is fixed. All
-words' counts and all bigrams stay in tables; bigrams are cut into fragments of
-bounded size by a reversible scrambling of their number, stored partitioned by
-fragment, and documents' bigrams travel to them as packed lists.
+A text is its words, with A-Z folded to lower case, and one end token; before
+its first word stand end tokens as context. Every word and n-gram of the
+training texts is counted, whatever their number. Counts of n-grams are
+discounted by Good-Turing. What that frees goes to unseen successors through
+one backoff weight per context, set so that every context's distribution sums
+to one. Scoring recurses per token: the longest n-gram if it was seen, else the
+backoff weight times the probability by a shorter context, down to the word's
+own add-one probability, in which all words never seen share one count.
+
+N-grams are keyed by hashes of all their words. Each order has a table of
+n-grams and one of contexts; texts meet them in joins. Only the counts of the
+most frequent words are broadcast too, to spare most tokens a join in the base
+score; the other words are joined, with the same result.
 
 Defined results for odd input: null text has only its end token; repeated rows
 are scored and, in training, counted each; with an empty training set every
-word is unknown and the model is uniform over what it knows.
+token is a word never seen, which then has probability one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,39 +31,28 @@ from pyspark.sql import functions as F
 from churnlake.llm import text_arrays as ta
 from churnlake.operators.ordering import scratch_table
 
-#: Bits of a word's number in the vocabulary; 0 ends a text, 1 is the unknown word.
-WORD_BITS = 18
-END, UNKNOWN = 0, 1
-#: Training tokens per fragment of the bigram table.
-FRAGMENT_TOKENS = 4_000_000
+#: Most words whose counts are broadcast.
+COMMON_WORDS = 1 << 18
 #: Counts above this are not discounted.
 DISCOUNTED = 5
 
-_GRAM_BITS = 2 * WORD_BITS
-_GRAM_MASK = np.uint64((1 << _GRAM_BITS) - 1)
-_SCRAMBLE = 0x9E3779B97F4A7C15 & int(_GRAM_MASK)
-_RESTORE = np.uint64(pow(_SCRAMBLE, -1, 1 << _GRAM_BITS))
-_END_HASH = np.uint64(0x5851F42D4C957F2D)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_END = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
-class Vocabulary:
-    """The known words: hashes in order, their numbers and counts; index 0 of
-    ``counts`` is the end token, 1 all unknown words together."""
+class CommonWords:
+    """Hashes of the most frequent words, in order, and their counts."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    unknown_words: int
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
+    def count(self, words: np.ndarray) -> np.ndarray:
+        """Each word's count; 0 if it is not among them."""
         if not len(self.hashes):
-            return np.full(len(words), UNKNOWN)
+            return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at + 2, UNKNOWN)
-
-    def probability(self) -> np.ndarray:
-        """Of every number alone; sums to one."""
-        return (self.counts + 1) / (self.counts.sum() + len(self.counts))
+        return np.where(self.hashes[at] == words, self.counts[at], 0)
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,115 +60,68 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ta.SpanHasher(data, fold_case=True)(starts, ends), first
 
 
-def _with_ends(numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, context, number) of every token, end tokens included; the context
-    of a text's first token is the end token."""
+def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Of every token, end tokens included: its row; the hashes of the 1 to
+    ``order`` tokens that end with it; and those that end just before it."""
+    words, first = _words(data, offsets)
     n = np.diff(first)
-    row = np.repeat(np.arange(len(n)), n + 1)
-    tokens = np.full(len(row), END, dtype=np.uint64)
-    is_word = np.ones(len(row), dtype=bool)
-    is_word[np.cumsum(n + 1) - 1] = False
-    tokens[is_word] = numbers
-    return row, np.concatenate([[np.uint64(END)], tokens[:-1]]).astype(np.uint64), tokens
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n): the hash and count of every word."""
+    length = n + order
+    starts = np.cumsum(length) - length
+    row = np.repeat(np.arange(len(n)), length)
+    tokens = np.full(len(row), _END)
+    tokens[np.repeat(starts + order - 1 - first[:-1], n) + np.arange(len(words))] = words
+    real = np.ones(len(row), dtype=bool)
+    for k in range(order - 1):
+        real[starts + k] = False
+    grams, before = [tokens], [np.roll(tokens, 1)]
+    for _ in range(order - 1):
+        grams.append(ta.mix(before[-1] * _STEP + tokens))
+        before.append(np.roll(grams[-1], 1))
+    return row[real], [g[real] for g in grams], [b[real] for b in before]
+
+
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """(gram, context, shorter, n): every n-gram of ``order`` tokens with its
+    count, the n-gram before its last token, and the one without its first."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [_words(data, offsets)[0] for _, _, data, offsets in ta.text_slices(batch.column(0))]
-        word, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+        parts = []
+        for _, _, data, offsets in ta.text_slices(batch.column(0)):
+            _, grams, before = _grams(data, offsets, order)
+            parts.append((grams[-1], before[max(order - 2, 0)], grams[max(order - 2, 0)]))
+        gram, context, shorter = (np.concatenate(x) for x in zip(*parts))
+        gram, at, n = np.unique(gram, return_index=True, return_counts=True)
+        columns = [pa.array(x.view(np.int64)) for x in (gram, context[at], shorter[at])]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["gram", "context", "shorter", "n"])
 
-    rows = texts.mapInArrow(ta.per_batch(count), "word bigint, n bigint")
-    return scratch_table(rows.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    rows = texts.mapInArrow(ta.per_batch(count), "gram bigint, context bigint, shorter bigint, n bigint")
+    kept = [] if order == 1 else [F.min(c).alias(c) for c in ("context", "shorter")]
+    return scratch_table(rows.groupBy("gram").agg(*kept, F.sum("n").alias("n")), f"grams-{order}")
 
 
 def _level(n: Column) -> Column:
     return F.floor(F.log2(n) * 16)
 
 
-def build_vocabulary(words: DataFrame, texts: int) -> tuple[Vocabulary, int, int]:
-    """The vocabulary, and the numbers of all and of distinct words. Words
-    enter by frequency, whole levels at a time, while there is room."""
+def common_words(words: DataFrame) -> tuple[CommonWords, int, int]:
+    """The most frequent words, and the numbers of all and of distinct words.
+    Words enter by frequency, whole levels at a time, while there is room."""
     levels = words.groupBy(_level(F.col("n")).alias("level")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect()
-    room, least = (1 << WORD_BITS) - 2, None
+    room, least = COMMON_WORDS, None
     for r in sorted(levels, key=lambda r: -r["level"]):
         room -= r["words"]
         if room < 0:
             break
         least = r["level"]
-    total, distinct = sum(r["n"] for r in levels), sum(r["words"] for r in levels)
-    known = words.where(_level(F.col("n")) >= (0 if least is None else least)).toArrow() if least is not None else None
-    hashes = np.asarray(known["word"]).view(np.uint64) if known else np.zeros(0, np.uint64)
+    known = words.where(F.lit(False) if least is None else _level(F.col("n")) >= least).toArrow()
+    hashes = np.asarray(known["gram"]).view(np.uint64)
     order = np.argsort(hashes)
-    n = np.asarray(known["n"])[order] if known else np.zeros(0, np.int64)
-    counts = np.concatenate([[texts, total - n.sum()], n]).astype(np.int64)
-    return Vocabulary(hashes[order], counts, distinct - len(n)), total, distinct
-
-
-def _packed(context: np.ndarray, number: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(fragment, rest) of every bigram; the rest fits 32 bits."""
-    gram = ((context << np.uint64(WORD_BITS) | number) * np.uint64(_SCRAMBLE)) & _GRAM_MASK
-    rest = np.uint64(_GRAM_BITS - bits)
-    return (gram >> rest).astype(np.int64), (gram & ((np.uint64(1) << rest) - np.uint64(1))).astype(np.uint32)
-
-
-def _unpacked(fragment: int, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    gram = np.uint64(fragment << (_GRAM_BITS - bits)) | rest.astype(np.uint64)
-    gram = (gram * _RESTORE) & _GRAM_MASK
-    return (gram >> np.uint64(WORD_BITS)).astype(np.int64), (gram & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
-
-
-def _split_by(fragment: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(fragment, indices of its entries) in order."""
-    order = np.argsort(fragment.astype(np.uint16), kind="stable")
-    ends = np.cumsum(np.bincount(fragment, minlength=1 << bits))
-    for f, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends)):
-        if b > a:
-            yield f, order[a:b]
-
-
-def count_bigrams(texts: DataFrame, vocabulary, bits: int) -> DataFrame:
-    """One row per fragment: its bigrams, their counts, and how many bigrams
-    occur once, twice, ... up to one more than is discounted."""
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams = []
-        for _, _, data, offsets in ta.text_slices(batch.column(0)):
-            words, first = _words(data, offsets)
-            _, context, number = _with_ends(vocabulary.value.numbers(words), first)
-            grams.append(context << np.uint64(WORD_BITS) | number)
-        gram, n = np.unique(np.concatenate(grams), return_counts=True)
-        fragment, rest = _packed(gram >> np.uint64(WORD_BITS), gram & np.uint64((1 << WORD_BITS) - 1), bits)
-        rows = [(f, rest[at].tobytes(), n[at].astype(np.uint32).tobytes()) for f, at in _split_by(fragment, bits)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["fragment", "grams", "counts"]
-        )
-
-    def merge(table: pa.Table) -> pa.Table:
-        gram = np.concatenate([np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()])
-        n = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
-        gram, which = np.unique(gram, return_inverse=True)
-        n = np.bincount(which, weights=n).astype(np.int64)
-        often = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        return pa.table(
-            {
-                "grams": pa.array([gram.tobytes()], pa.binary()),
-                "counts": pa.array([n.astype(np.uint32).tobytes()], pa.binary()),
-                "often": pa.array([often.tolist()], pa.list_(pa.int64())),
-                "fragment": table["fragment"][:1],
-            }
-        )
-
-    parts = texts.mapInArrow(ta.per_batch(count), "fragment int, grams binary, counts binary")
-    merged = parts.groupBy("fragment").applyInArrow(merge, "grams binary, counts binary, often array<bigint>, fragment int")
-    return scratch_table(merged, "bigrams", partition_by=["fragment"])
+    return CommonWords(hashes[order], np.asarray(known["n"])[order]), sum(r["n"] for r in levels), sum(r["words"] for r in levels)
 
 
 def discounts(often: np.ndarray) -> np.ndarray:
     """Good-Turing factor for every count up to one above the discounted ones,
-    at which it is 1; ``often[r-1]`` bigrams occur r times. Where the counts of
+    at which it is 1; ``often[r-1]`` n-grams occur r times. Where the counts of
     counts are too few to give a factor between 0 and 1, it is r / (r + 1)."""
     out = np.ones(DISCOUNTED + 2)
     n = np.append(np.nan, np.maximum(often, 0).astype(float))
@@ -192,139 +133,113 @@ def discounts(often: np.ndarray) -> np.ndarray:
     return out
 
 
-def context_records(bigrams: DataFrame, vocabulary, factor: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(total, backoff) per context: what its bigram counts are divided by, and
-    the weight of words not seen after it."""
-    size = len(vocabulary.value.counts)
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone = vocabulary.value.probability()
-        total, kept, lower = np.zeros(size), np.zeros(size), np.zeros(size)
-        for batch in batches:
-            for f, grams, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                context, number = _unpacked(f, np.frombuffer(grams, np.uint32), bits)
-                n = np.frombuffer(counts, np.uint32).astype(np.int64)
-                for out, weights in ((total, n), (kept, n * factor[np.minimum(n, DISCOUNTED + 1)]), (lower, alone[number])):
-                    out += np.bincount(context, weights=weights, minlength=size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), *[pa.array(x[at]) for x in (total, kept, lower)]], ["context", "total", "kept", "lower"])
+def weigh_grams(counts: DataFrame, shorter: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
+    """(gram, p) with each n-gram's probability after its context, and
+    (context, weight) with the log10 weight of what was not seen there, from
+    the n-grams' counts and the probabilities (gram, p) one order below."""
+    often = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
+    by_count = {r["n"]: r["count"] for r in often}
+    factor = discounts(np.array([by_count.get(r, 0) for r in range(1, DISCOUNTED + 2)]))
+    kept = F.col("n") * F.element_at(F.array(*[F.lit(float(f)) for f in factor[1:]]), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+    below = shorter.select(F.col("gram").alias("shorter"), F.col("p").alias("lower"))
+    sums = counts.join(below, "shorter").groupBy("context").agg(F.sum("n").alias("total"), F.sum(kept).alias("kept"), F.sum("lower").alias("lower"))
+    # Where nothing was discounted, leave one count for unseen words.
+    total = F.when(F.col("kept") >= F.col("total"), F.col("total") + 1).otherwise(F.col("total"))
+    weight = F.log10(F.greatest((1 - F.col("kept") / total) / F.greatest(1 - F.col("lower"), F.lit(1e-12)), F.lit(1e-12)))
+    contexts = scratch_table(sums.select("context", total.alias("total"), weight.alias("weight")), f"contexts-{order}")
+    grams = counts.join(contexts, "context").select("gram", (kept / F.col("total")).alias("p"))
+    return scratch_table(grams, f"model-{order}"), contexts.select("context", "weight")
+
+
+def text_grams(docs: DataFrame, order: int, backoff: bool) -> DataFrame:
+    """The n-grams of every text (row, text) as (row, n, gram<order>), and with
+    ``backoff`` also the shorter ones and the contexts that scoring may need."""
+    names = [f"gram{order}"]
+    if backoff:
+        names += [f"gram{k}" for k in range(1, order)] + [f"context{k}" for k in range(2, order + 1)]
+
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, parts = np.asarray(batch.column(0)), []
+        for lo, _, data, offsets in ta.text_slices(batch.column(1)):
+            row, grams, before = _grams(data, offsets, order)
+            parts.append((keys[row + lo], grams[-1], *([*grams[:-1], *before[:-1]] if backoff else [])))
+        row, *hashes = (np.concatenate(x) for x in zip(*parts))
+        columns = [pa.array(row), pa.array(np.ones(len(row), np.int64)), *[pa.array(h.view(np.int64)) for h in hashes]]
+        return pa.RecordBatch.from_arrays(columns, ["row", "n", *names])
 
-    parts = bigrams.select("fragment", "grams", "counts").mapInArrow(sums, "context bigint, total double, kept double, lower double")
-    table = parts.groupBy("context").agg(*[F.sum(c).alias(c) for c in ("total", "kept", "lower")]).toArrow()
-    total, backoff = np.ones(size), np.ones(size)
-    at, n, kept, lower = (np.asarray(table[c]) for c in ("context", "total", "kept", "lower"))
-    n = np.where(kept >= n, n + 1, n)  # nothing was discounted: leave one count for unseen words
-    total[at], backoff[at] = n, (1 - kept / n) / np.maximum(1 - lower, 1e-12)
-    return total, backoff
+    return docs.select("row", "text").mapInArrow(ta.per_batch(split), ", ".join(f"{c} bigint" for c in ["row", "n", *names]))
 
 
-def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Train on the rows where ``train`` holds and score every row.
+def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", order: int = 2) -> DataFrame:
+    """Train on the rows where ``train`` holds and score every row by n-grams of
+    up to ``order`` (two or more) tokens.
 
     Returns (doc_id, trained, n_tokens, n_known, train_tokens, base_score,
     score): ``n_known`` tokens occur in training; ``base_score`` is the log10
     probability under add-one word counts, ``score`` under this model."""
-    spark = docs.sparkSession
     docs = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.coalesce(train, F.lit(False)).alias("trained")
-    ).withColumn("row", F.xxhash64("doc_id", "text"))
-    trained = docs.where("trained").select("text")
-    words = count_words(trained)
-    texts = trained.count()
-    built, total, distinct = build_vocabulary(words, texts)
-    total, distinct = total + texts, distinct + (texts > 0)
-    vocabulary = spark.sparkContext.broadcast(built)
-    bits = max(4, min(16, int(total // FRAGMENT_TOKENS).bit_length()))
-    bigrams = count_bigrams(trained, vocabulary, bits)
-    often = bigrams.agg(*[F.sum(F.col("often")[r]) for r in range(DISCOUNTED + 1)]).first()
-    factor = discounts(np.array([n or 0 for n in often]))
-    contexts = spark.sparkContext.broadcast(context_records(bigrams, vocabulary, factor, bits))
-
-    add_one = np.log10(total + distinct + 1)
-    unknown_share = np.log10(max(built.counts[UNKNOWN] + built.unknown_words + 1, 1))
-    schema = "row bigint, doc_id bigint, trained boolean, rows bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-
-    def known_part(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """All of the base score but the counts of unknown words, and their
-        even share in the model's score."""
-        v, out = vocabulary.value, []
-        logs = np.log10(v.counts + 1.0)
-        logs[UNKNOWN] = 0
+    ).withColumn("row", F.xxhash64("doc_id", "text", "trained"))
+    texts = docs.where("trained").select("text")
+    words = count_grams(texts, 1)
+    built, total, distinct = common_words(words)
+    common = docs.sparkSession.sparkContext.broadcast(built)
+    alone = total + distinct + 1
+    model = {1: (words.select("gram", ((F.col("n") + 1) / alone).alias("p")), None)}
+    for k in range(2, order + 1):
+        model[k] = weigh_grams(count_grams(texts, k), model[k - 1][0], k)
+
+    def base_part(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The base score but for the counts of words that are not common."""
+        out = []
         for _, _, data, offsets in ta.text_slices(batch.column(1)):
-            words, first = _words(data, offsets)
-            row, _, number = _with_ends(v.numbers(words), first)
-            number, n = number.astype(np.int64), len(offsets) - 1
-            unknown = number == UNKNOWN
-            known = np.bincount(row, weights=~unknown & (v.counts[number] > 0), minlength=n)
-            tokens = np.diff(first) + 1
-            base = np.bincount(row, weights=logs[number], minlength=n) - tokens * add_one
-            out.append((tokens, known, base, -np.bincount(row, weights=unknown, minlength=n) * unknown_share))
-        tokens, known, base, score = (np.concatenate(x) for x in zip(*out))
-        ones = pa.array(np.ones(len(tokens), np.int64))
-        columns = [batch.column(3), batch.column(0), batch.column(2), ones, pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)]
-        return pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "trained", "rows", "n_tokens", "n_known", "base_score", "score"])
-
-    def unknown_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+            row, (tokens,), _ = _grams(data, offsets, 1)
+            count, n = common.value.count(tokens), len(offsets) - 1
+            length = np.bincount(row, minlength=n)
+            base = np.bincount(row, weights=np.log10(count + 1.0), minlength=n) - length * np.log10(alone)
+            out.append((length, np.bincount(row, weights=count > 0, minlength=n).astype(np.int64), base))
+        length, known, base = (np.concatenate(x) for x in zip(*out))
+        columns = [batch.column(3), batch.column(0), batch.column(2), pa.array(np.ones(len(length), np.int64)), pa.array(length), pa.array(known), pa.array(base)]
+        return pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "trained", "rows", "n_tokens", "n_known", "base_score"])
+
+    def other_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for lo, _, data, offsets in ta.text_slices(batch.column(1)):
-            words, first = _words(data, offsets)
-            at = np.flatnonzero(vocabulary.value.numbers(words) == UNKNOWN)
-            rows.append(np.searchsorted(first, at, side="right") - 1 + lo)
-            hashes.append(words[at])
+            row, (tokens,), _ = _grams(data, offsets, 1)
+            at = np.flatnonzero(common.value.count(tokens) == 0)
+            rows.append(row[at] + lo)
+            hashes.append(tokens[at])
         at = pa.array(np.concatenate(rows))
-        return pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(np.concatenate(hashes).view(np.int64))], ["row", "word"])
+        return pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(np.concatenate(hashes).view(np.int64))], ["row", "gram"])
 
-    def token_lists(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, rows, fragments, rests = np.asarray(batch.column(0)), [], [], []
-        for lo, _, data, offsets in ta.text_slices(batch.column(1)):
-            words, first = _words(data, offsets)
-            row, context, number = _with_ends(vocabulary.value.numbers(words), first)
-            fragment, rest = _packed(context, number, bits)
-            rows.append(row + lo)
-            fragments.append(fragment)
-            rests.append(rest)
-        row, rest, out = np.concatenate(rows), np.concatenate(rests), []
-        for f, at in _split_by(np.concatenate(fragments), bits):
-            who, n = np.unique(row[at], return_counts=True)
-            out.append((f, keys[who].tobytes(), n.astype(np.uint32).tobytes(), rest[at].tobytes()))
-        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["fragment", "rows", "sizes", "grams"])
-
-    def score_fragment(lists: pa.Table, model: pa.Table) -> pa.Table:
-        if not lists.num_rows:
-            return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        log_alone = np.log10(vocabulary.value.probability())
-        total, backoff = contexts.value
-        gram = np.frombuffer(model["grams"][0].as_py(), np.uint32) if model.num_rows else np.zeros(0, np.uint32)
-        count = np.frombuffer(model["counts"][0].as_py(), np.uint32) if model.num_rows else np.zeros(0, np.uint32)
-        rows, scores = [], []
-        for f, keys, sizes, grams in zip(*(lists[c].to_pylist() for c in ("fragment", "rows", "sizes", "grams"))):
-            rest, n = np.frombuffer(grams, np.uint32), np.frombuffer(sizes, np.uint32).astype(np.int64)
-            context, number = _unpacked(f, rest, bits)
-            score = np.log10(np.maximum(backoff[context], 1e-12)) + log_alone[number]
-            if len(gram):
-                at = np.minimum(np.searchsorted(gram, rest), len(gram) - 1)
-                seen = np.flatnonzero(gram[at] == rest)
-                c = count[at[seen]].astype(np.int64)
-                score[seen] = np.log10(c * factor[np.minimum(c, DISCOUNTED + 1)] / total[context[seen]])
-            rows.append(np.frombuffer(keys, np.int64))
-            scores.append(np.add.reduceat(score, np.cumsum(n) - n))
-        return pa.table({"row": np.concatenate(rows), "score": np.concatenate(scores)})
-
-    local = docs.select("doc_id", "text", "trained", "row").mapInArrow(ta.per_batch(known_part), schema)
-    rare = (
-        docs.select("row", "text").mapInArrow(ta.per_batch(unknown_words), "row bigint, word bigint")
-        .join(words, "word")
+    schema = "row bigint, doc_id bigint, trained boolean, rows bigint, n_tokens bigint, n_known bigint, base_score double"
+    parts = [
+        docs.select("doc_id", "text", "trained", "row").mapInArrow(ta.per_batch(base_part), schema),
+        docs.select("row", "text").mapInArrow(ta.per_batch(other_words), "row bigint, gram bigint")
+        .join(words, "gram")
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("base_score"))
-        .withColumn("score", F.col("base_score"))
-    )
-    lists = docs.select("row", "text").mapInArrow(ta.per_batch(token_lists), "fragment int, rows binary, sizes binary, grams binary")
-    grams = (
-        lists.groupBy("fragment").cogroup(bigrams.select("fragment", "grams", "counts").groupBy("fragment"))
-        .applyInArrow(score_fragment, "row bigint, score double")
-    )
-    every = local.unionByName(rare, allowMissingColumns=True).unionByName(grams, allowMissingColumns=True)
+        .agg(F.count(F.lit(1)).alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("base_score")),
+    ]
+    # All n-grams of a training text were seen; only other texts back off.
+    seen = text_grams(docs.where("trained"), order, backoff=False).withColumnRenamed(f"gram{order}", "gram").join(model[order][0], "gram")
+    parts.append(seen.groupBy("row").agg(F.sum(F.col("n") * F.log10("p")).alias("score")))
+    left = text_grams(docs.where("NOT trained"), order, backoff=True).withColumn("weights", F.lit(0.0))
+    for k in range(order, 1, -1):
+        grams, contexts = model[k]
+        tried = scratch_table(left.join(grams.withColumnRenamed("gram", f"gram{k}"), f"gram{k}", "left"), f"tried-{k}")
+        parts.append(tried.where("p IS NOT NULL").groupBy("row").agg(F.sum(F.col("n") * (F.col("weights") + F.log10("p"))).alias("score")))
+        left = (
+            tried.where("p IS NULL").drop("p", f"gram{k}")
+            .join(contexts.withColumnRenamed("context", f"context{k}"), f"context{k}", "left")
+            .withColumn("weights", F.col("weights") + F.coalesce("weight", F.lit(0.0)))
+            .drop("weight", f"context{k}")
+        )
+    last = left.join(model[1][0].withColumnRenamed("gram", "gram1"), "gram1", "left")
+    parts.append(last.groupBy("row").agg(F.sum(F.col("n") * (F.col("weights") + F.log10(F.coalesce("p", F.lit(1 / alone))))).alias("score")))
+
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
     sums = every.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("trained").alias("trained"),

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm import byte_pairs, packing
+from churnlake.llm import byte_pairs, katz, packing
 from churnlake.llm.fingerprints import fingerprint, likeness
 from churnlake.llm.host_rules import beta_prior, judge_documents
 from churnlake.llm.jaccard_join import jaccard_components, keep_one_of_each
@@ -191,6 +191,39 @@ def test_model_is_normalised_and_beats_word_counts(spark):
     assert 0 < total <= 1 + 1e-9
 
 
+def katz_by_hand(train: list[str], text: str, order: int) -> float:
+    """log10 probability of ``text`` by the definition, with a count r of up to
+    five discounted to r * r / (r + 1)."""
+    pads = ["<end>"] * (order - 1)
+    lists = [[*pads, *t.split(), "<end>"] for t in train]
+    counts = {k: Counter(tuple(t[i - k + 1 : i + 1]) for t in lists for i in range(order - 1, len(t))) for k in range(1, order + 1)}
+    alone = sum(counts[1].values()) + len(counts[1]) + 1
+
+    def p(gram):
+        if len(gram) == 1:
+            return (counts[1][gram] + 1) / alone
+        after = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        kept = {g: n * n / (n + 1) if n <= 5 else n for g, n in after.items()}
+        total = sum(after.values()) + (sum(kept.values()) >= sum(after.values()))
+        if gram in after:
+            return kept[gram] / total
+        return p(gram[1:]) * ((1 - sum(kept.values()) / total) / (1 - sum(p(g[1:]) for g in after)) if after else 1)
+
+    tokens = [*pads, *text.split(), "<end>"]
+    return sum(np.log10(p(tuple(tokens[i - order + 1 : i + 1]))) for i in range(order - 1, len(tokens)))
+
+
+def test_model_learns_every_word(spark, monkeypatch):
+    """Room for few common words changes no score."""
+    monkeypatch.setattr(katz, "COMMON_WORDS", 3)
+    train = ["the cat sat on the mat", "the cat ran", "a dog sat on a log", "rare words follow rare words"]
+    probes = ["rare words follow the cat", "a cat sat", "unseen rare words", ""]
+    docs = spark.createDataFrame(list(enumerate(train + probes)), "doc_id bigint, text string")
+    monkeypatch.setattr(katz, "discounts", lambda often: np.array([1, *[r / (r + 1) for r in range(1, 6)], 1]))
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < len(train)).collect()}
+    assert scores == pytest.approx({i: katz_by_hand(train, t, 2) for i, t in enumerate(train + probes)})
+
+
 def test_fingerprints_follow_what_texts_share(spark):
     long = " ".join(f"{w}{i * 7919 % 1000}" for i, w in enumerate(BASE.split() * 3))
     rows = [(long, long), (long, "shifted start " + long), (long, long[: len(long) // 2] + "z" * (len(long) // 2)), (long, BASE[::-1]), (None, "")]
