@@ -152,8 +152,9 @@ def weigh_grams(counts: DataFrame, shorter: DataFrame, order: int) -> tuple[Data
 
 
 def text_grams(docs: DataFrame, order: int, backoff: bool) -> DataFrame:
-    """The n-grams of every text (row, text) as (row, n, gram<order>), and with
-    ``backoff`` also the shorter ones and the contexts that scoring may need."""
+    """The distinct n-grams of every text (row, text) with their counts there, as
+    (row, n, gram<order>), and with ``backoff`` also the shorter ones and the
+    contexts that scoring may need."""
     names = [f"gram{order}"]
     if backoff:
         names += [f"gram{k}" for k in range(1, order)] + [f"context{k}" for k in range(2, order + 1)]
@@ -162,9 +163,12 @@ def text_grams(docs: DataFrame, order: int, backoff: bool) -> DataFrame:
         keys, parts = np.asarray(batch.column(0)), []
         for lo, _, data, offsets in ta.text_slices(batch.column(1)):
             row, grams, before = _grams(data, offsets, order)
-            parts.append((keys[row + lo], grams[-1], *([*grams[:-1], *before[:-1]] if backoff else [])))
-        row, *hashes = (np.concatenate(x) for x in zip(*parts))
-        columns = [pa.array(row), pa.array(np.ones(len(row), np.int64)), *[pa.array(h.view(np.int64)) for h in hashes]]
+            at = np.lexsort((grams[-1], row))
+            new = np.flatnonzero(np.append(True, (np.diff(row[at]) != 0) | (np.diff(grams[-1][at]) != 0)))
+            n, at = np.diff(np.append(new, len(at))), at[new]
+            parts.append((keys[row[at] + lo], n, *[h[at] for h in [grams[-1], *([*grams[:-1], *before[:-1]] if backoff else [])]]))
+        row, n, *hashes = (np.concatenate(x) for x in zip(*parts))
+        columns = [pa.array(row), pa.array(n), *[pa.array(h.view(np.int64)) for h in hashes]]
         return pa.RecordBatch.from_arrays(columns, ["row", "n", *names])
 
     return docs.select("row", "text").mapInArrow(ta.per_batch(split), ", ".join(f"{c} bigint" for c in ["row", "n", *names]))

@@ -224,6 +224,13 @@ def test_model_learns_every_word(spark, monkeypatch):
     assert scores == pytest.approx({i: katz_by_hand(train, t, 2) for i, t in enumerate(train + probes)})
 
 
+def test_repeated_ngrams_of_a_text_travel_once(spark):
+    docs = spark.createDataFrame([(1, "a b " * 1000), (2, "a b"), (3, None)], "row bigint, text string").coalesce(1)
+    for backoff in (False, True):
+        rows = katz.text_grams(docs, 2, backoff).collect()
+        assert sorted((r.row, r.n) for r in rows) == [(1, 1), (1, 1), (1, 999), (1, 1000), (2, 1), (2, 1), (2, 1), (3, 1)]
+
+
 def test_fingerprints_follow_what_texts_share(spark):
     long = " ".join(f"{w}{i * 7919 % 1000}" for i, w in enumerate(BASE.split() * 3))
     rows = [(long, long), (long, "shifted start " + long), (long, long[: len(long) // 2] + "z" * (len(long) // 2)), (long, BASE[::-1]), (None, "")]
