@@ -251,8 +251,13 @@ def jaccard_components(
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those linked to a smaller id: one of each group stays.
-    Rows that share an id stay or go together."""
-    groups = jaccard_components(docs, doc_id, text, width, percent)
-    extra = scratch_table(groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct(), "similar")
-    return join_small(docs, extra, doc_id, "left_anti")
+    """``docs`` with one row of each group of linked rows: that with the smallest
+    id, where null comes last. Rows are told apart by a tag, not by their id."""
+    tagged = scratch_table(docs.withColumn("__row", F.monotonically_increasing_id()), "tagged")
+    groups = jaccard_components(tagged, "__row", text, width, percent).select(F.col("doc_id").alias("__row"), "component_id")
+    ids = tagged.select("__row", F.col(doc_id).alias("id"))
+    members = scratch_table(groups.join(ids, "__row"), "members")
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "__row"))["__row"]
+    kept = scratch_table(members.groupBy("component_id").agg(first.alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1"), "kept")
+    extra = scratch_table(join_small(members, kept, "component_id").where("__row != kept").select("__row"), "similar")
+    return join_small(tagged, extra, "__row", "left_anti").drop("__row")

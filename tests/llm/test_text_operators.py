@@ -144,6 +144,12 @@ def test_linked_documents_match_brute_force(docs, no_docs):
     assert jaccard_components(no_docs).count() == 0
 
 
+def test_near_copies_go_by_row_not_by_id(spark):
+    rows = [(2, BASE), (2, BASE), (None, BASE), (None, "no id"), (3, edited(50)), (3, "other text"), (1, edited(90))]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {tuple(r) for r in kept} == {(None, "no id"), (3, "other text"), (1, edited(90))} and len(kept) == 3
+
+
 def test_large_group_of_near_copies(spark):
     """A third of all documents are copies of one text, each changed elsewhere."""
     rows = [(i, edited(i) if i < 60 else " ".join(f"own{i}x{k}" for k in range(60))) for i in range(180)]
