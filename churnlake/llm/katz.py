@@ -174,7 +174,7 @@ def text_grams(docs: DataFrame, order: int, backoff: bool) -> DataFrame:
     return docs.select("row", "text").mapInArrow(ta.per_batch(split), ", ".join(f"{c} bigint" for c in ["row", "n", *names]))
 
 
-def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Train on the rows where ``train`` holds and score every row by n-grams of
     up to ``order`` (two or more) tokens.
 

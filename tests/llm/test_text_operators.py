@@ -226,8 +226,9 @@ def test_model_learns_every_word(spark, monkeypatch):
     probes = ["rare words follow the cat", "a cat sat", "unseen rare words", ""]
     docs = spark.createDataFrame(list(enumerate(train + probes)), "doc_id bigint, text string")
     monkeypatch.setattr(katz, "discounts", lambda often: np.array([1, *[r / (r + 1) for r in range(1, 6)], 1]))
-    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < len(train)).collect()}
-    assert scores == pytest.approx({i: katz_by_hand(train, t, 2) for i, t in enumerate(train + probes)})
+    for order, options in ((2, {"order": 2}), (3, {})):
+        scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < len(train), **options).collect()}
+        assert scores == pytest.approx({i: katz_by_hand(train, t, order) for i, t in enumerate(train + probes)})
 
 
 def test_repeated_ngrams_of_a_text_travel_once(spark):
