@@ -13,6 +13,7 @@ from churnlake.llm.byte_pairs import byte_pair_codec, rank_path
 from churnlake.llm.host_rules import judge_documents
 from churnlake.llm.jaccard_join import jaccard_components
 from churnlake.llm.katz import score_texts
+from churnlake.llm.language_id import identify_languages, train_language_model
 from churnlake.llm.line_dedup import drop_shared_lines
 from churnlake.llm.packing import pack_documents, tokenizer_path
 from churnlake.llm.sharding import shard_by_bytes
@@ -78,3 +79,13 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = score_texts(documents(spark, sf_dir), train=~held_out)
     return scored.withColumn("held_out", ~F.col("trained")).drop("trained")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the
+    labelled ones, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, sf_dir).select("doc_id", "text", "lang")
+    model = train_language_model(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
