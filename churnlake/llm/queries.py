@@ -6,10 +6,14 @@ counts, digests and positions that identify the operators' outputs.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.byte_pairs import byte_pair_codec, rank_path
+from churnlake.llm.centroids import fit_centroids, nearest_centroid
 from churnlake.llm.host_rules import judge_documents
 from churnlake.llm.jaccard_join import jaccard_components
 from churnlake.llm.katz import score_texts
@@ -17,7 +21,12 @@ from churnlake.llm.language_id import identify_languages, train_language_model
 from churnlake.llm.line_dedup import drop_shared_lines
 from churnlake.llm.packing import pack_documents, tokenizer_path
 from churnlake.llm.sharding import shard_by_bytes
+from churnlake.llm.vectors import scaled_vector
+from churnlake.llm.whitening import fit_whitening, identity_error, whiten
 from churnlake.llm.wrappers import extract_main_text
+from churnlake.operators.ordering import scratch_table
+
+DIMENSIONS = 64
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,3 +98,49 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
+
+
+def embeddings(spark: SparkSession, sf_dir: str, scale: int, add: int = 0) -> DataFrame:
+    """(vec_id, vector) of every usable embedding, as integers; stored."""
+    rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    scaled = rows.select("vec_id", scaled_vector(F.col("embedding"), DIMENSIONS, scale, add).alias("vector"))
+    return scratch_table(scaled.where("vector IS NOT NULL"), "vectors")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str, clusters: int = 16, rounds: int = 3) -> DataFrame:
+    """Every embedding's cluster after three rounds, starting from the vectors
+    whose ids have the smallest digests."""
+    vectors = embeddings(spark, sf_dir, scale=64)
+    start = vectors.orderBy(F.sha2(F.concat(F.lit("1:"), F.col("vec_id")), 256).asc_nulls_last(), "vector").limit(clusters)
+    start = np.array([r["vector"] for r in start.collect()], dtype=np.int64).reshape(-1, DIMENSIONS)
+    centroids = fit_centroids(vectors, start, rounds)
+    assigned = scratch_table(
+        vectors.select("vec_id", nearest_centroid(F.col("vector"), centroids).alias("a")).select("vec_id", "a.*"), "clusters"
+    )
+    inertia = {r["cluster"]: r["s"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    about = spark.createDataFrame(
+        [(c, s, sum(inertia.values()), digests[c]) for c, s in inertia.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return assigned.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 8) -> DataFrame:
+    """Every embedding's first whitened components, a row for each."""
+    vectors = embeddings(spark, sf_dir, scale=1024, add=100_000)
+    fitted = fit_whitening(vectors, DIMENSIONS, components)
+    whitened = scratch_table(
+        vectors.select("vec_id", whiten(F.col("vector"), fitted).alias("w")).select("vec_id", "w.*"), "whitened"
+    )
+    error = identity_error(whitened, len(fitted.variances))
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("values").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(float(error)).alias("identity_error"),
+    )
