@@ -8,7 +8,8 @@ A request is valid when its content type is exactly ``application/json`` and
 its body is a JSON object whose ``features`` member - or, without that
 member, the object itself - is an array of exactly 28 values (the 27
 attributes, then customer_id) or an object keyed by those names. Absent
-names and JSON nulls are missing; extra keys are ignored; any other
+names and JSON nulls are missing; extra keys are ignored; of a repeated key
+the last value counts; any other
 non-number value is an error. The first failing check names the error:
 ``content_type``, ``malformed`` (null, empty or unparsable body), ``shape``,
 ``non_numeric``.
@@ -27,14 +28,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake import config
+from churnlake.session import session_conf
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+_PAIR = "__req_pair"
 _PARSED = "__req_parsed"
 _PAYLOAD = "__req_payload"
 _ARRAY = "__req_array"
 _KIND = "__req_kind"
 
+# Follows the body where both are parsed together.
+_END = "<end of the request body>"
+
 
 def _is_number(v: Column) -> Column:
     t = F.schema_of_variant(v)
@@ -45,14 +51,16 @@ def _is_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def _single_value(body: Column) -> Column:
-    """The body as a VARIANT, null unless it is exactly one JSON value. The
-    parser stops after the first value and ignores what follows, so the body
-    must also parse as the only element of an array and as an object's member."""
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    alone = F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1
-    return F.when(alone & in_object.isNotNull(), F.try_parse_json(body))
+def _parse(df: DataFrame, keep: list[str], content_type: str, body: str) -> DataFrame:
+    """``keep``, the content type, and the body as a VARIANT, null unless it is
+    exactly one JSON value. The parser stops after the first value and ignores
+    what follows, so the body is parsed as the first element of an array and
+    a known text must be the second and last."""
+    with session_conf(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        both = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))
+        read = df.select(*keep, F.col(content_type).alias("__req_ct"), F.try_variant_get(both, "$", "array<variant>").alias(_PAIR))
+    alone = (F.size(_PAIR) == 2) & (F.try_variant_get(F.try_element_at(_PAIR, F.lit(2)), "$", "string") == _END)
+    return read.select(*keep, "__req_ct", F.when(alone, F.try_element_at(_PAIR, F.lit(1))).alias(_PARSED))
 
 
 def _element(i: int) -> str:
@@ -70,7 +78,7 @@ def decode_frame(
     """``keep`` columns, the error column, and one DOUBLE per name (all null
     when the request has an error)."""
     keep = list(keep)
-    step1 = df.select(*keep, F.col(content_type).alias("__req_ct"), _single_value(F.col(body)).alias(_PARSED))
+    step1 = _parse(df, keep, content_type, body)
     member = F.try_variant_get(F.col(_PARSED), "$.features", "variant")
     step2 = step1.select(
         "*",

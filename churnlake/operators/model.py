@@ -30,7 +30,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import config
@@ -157,10 +157,12 @@ class ChurnModel:
         self.pipeline.write().overwrite().save(path)
 
     @classmethod
-    def load(cls, path: str) -> "ChurnModel":
-        """Load a saved model; a missing or damaged folder raises ValueError."""
+    def load(cls, path: str, spark: SparkSession | None = None) -> "ChurnModel":
+        """Load a saved model, in a given session or the active one; a missing
+        or damaged folder raises ValueError."""
         try:
-            pipeline = PipelineModel.load(path)
+            reader = PipelineModel.read()
+            pipeline = (reader.session(spark) if spark else reader).load(path)
         except Exception as exc:
             raise ValueError(f"no readable churn model at {path}: {exc}") from exc
         stages = pipeline.stages

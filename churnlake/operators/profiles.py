@@ -47,14 +47,15 @@ def label_quality(
     date_col: str = "snapshot_date",
     key: str = config.KEY,
 ) -> DataFrame:
-    """Per date: rows, zeros, ones, unusable labels, other numbers, customers."""
-    lab = parse_label(label)
+    """Per date: rows, zeros, ones, unusable labels, other numbers (however
+    large), customers."""
+    lab, number = parse_label(label), parse_number(label, allow_infinity=False)
     return df.groupBy(date_col).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lab == 0).alias("zeros"),
         F.count_if(lab == 1).alias("ones"),
-        F.count_if(lab.isNull()).alias("null_labels"),
-        F.count_if(lab.isNotNull() & ~lab.isin(0, 1)).alias("other_labels"),
+        F.count_if(number.isNull()).alias("null_labels"),
+        F.count_if(number.isNotNull() & ~F.coalesce(lab.isin(0, 1), F.lit(False))).alias("other_labels"),
         F.count_distinct(key).alias("distinct_customers"),
     )
 

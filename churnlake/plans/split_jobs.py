@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from churnlake import config
 from churnlake.operators import profiles
 from churnlake.operators.split import stratified_split, tag_splits, with_label
+from churnlake.plans.sql_parts import number_sql
 from churnlake.session import source_key, workspace
 from churnlake.sources import split_store
 from churnlake.sources.tables import snapshots
@@ -204,12 +205,12 @@ def label_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LABEL_QUALITY_REPORT_SQL = f"""
-WITH s AS (SELECT snapshot_date, customer_id, {LABEL_SQL} AS lab FROM churn_snapshots)
+WITH s AS (SELECT snapshot_date, customer_id, {LABEL_SQL} AS lab, {number_sql("churn", False)} AS number FROM churn_snapshots)
 SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE lab = 0) AS BIGINT) AS zeros,
   CAST(count(*) FILTER (WHERE lab = 1) AS BIGINT) AS ones,
-  CAST(count(*) FILTER (WHERE lab IS NULL) AS BIGINT) AS null_labels,
-  CAST(count(*) FILTER (WHERE lab NOT IN (0, 1)) AS BIGINT) AS other_labels,
+  CAST(count(*) FILTER (WHERE number IS NULL) AS BIGINT) AS null_labels,
+  CAST(count(*) FILTER (WHERE number IS NOT NULL AND coalesce(lab NOT IN (0, 1), true)) AS BIGINT) AS other_labels,
   CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customers
 FROM s GROUP BY snapshot_date
 """

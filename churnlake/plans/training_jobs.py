@@ -249,7 +249,7 @@ def save_load_model(
     path = workspace(spark, "saved_models", uuid.uuid4().hex)
     model.save(path)
     fresh = spark.newSession()
-    loaded = ChurnModel.load(path)
+    loaded = ChurnModel.load(path, fresh)
     prep = prepare_snapshot(fresh, sf_dir, snapshot_date)
     both = loaded.score(model.score(prep.prepared["validation"], "before"), "after")
     return both.select(

@@ -89,6 +89,13 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return join_path(shared_root(spark), "churnlake", *parts)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ended: a job that breaks off leaves files
+    or temporary folders, but not the marker of success."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(join_path(folder, "_SUCCESS"))
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
     """Set a session option for the duration of a block (no-op for None)."""

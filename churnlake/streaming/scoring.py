@@ -19,14 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.operators import requests as rq
 from churnlake.plans.scoring_jobs import RESPONSE_COLUMNS, ModelCache, respond, score_decoded, serving_versions
-from churnlake.session import join_path
+from churnlake.session import is_written, join_path
 
 RESPONSE_SCHEMA = (
     "request_id bigint, model_group string, version int, probability double, prediction int, "
@@ -56,14 +55,12 @@ class ScoringSink:
         self.models = models
 
     def choices(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The versions recorded for this batch. A record that was broken off
+        is made anew: no response can have been written with it."""
         path = join_path(self.sink_dir, "_choices", f"batch_id={batch_id}")
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not is_written(spark, path):
             serving_versions(self.registry()).write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path)
+        return spark.read.parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake import config
+from churnlake.functions.numbers import parse_number
 from churnlake.operators import requests as rq
 from churnlake.operators.auc import binned_auc, exact_auc
+from churnlake.operators.profiles import label_quality
 from churnlake.sources.archives import read_metrics
 from churnlake.sources.landing import LandingScan
 from churnlake.streaming import monitors
+from churnlake.streaming.scoring import ScoringSink
 
 REQUESTS = "request_id bigint, received_at timestamp_ntz, model_group string, content_type string, body string"
 GOOD = '{"features": [' + ", ".join(["1"] * len(config.REQUEST_FEATURES)) + "]}"
@@ -87,3 +90,30 @@ def test_metric_too_large_for_a_float(tmp_path):
         member.size = len(data)
         archive.addfile(member, io.BytesIO(data))
     assert read_metrics(out.getvalue()) == ("invalid", None)
+
+
+def test_repeated_keys_do_not_spoil_a_request(spark):
+    """Invented bodies: an extra key twice, and a feature twice."""
+    named = '{"trace": 1, "tenure": 3, "trace": 2, "tenure": 4}'
+    rows = spark.createDataFrame([(1, None, "g", "application/json", named), (2, None, "g", "application/json", GOOD[:-1] + ', "t": 1, "t": 1}')], REQUESTS)
+    got = {r["request_id"]: r for r in rq.decode(rows).collect()}
+    assert (got[1]["error"], got[1]["tenure"], got[1]["age"]) == (None, 4.0, None)
+    assert (got[2]["error"], got[2]["tenure"]) == (None, 1.0)
+
+
+def test_numbers_and_labels_end_with_the_text(spark):
+    cells = ["12\n", "12", "inf\n", " inf ", "1e20", "0.4", "-0.9", "2", "x", None]
+    rows = spark.createDataFrame([(c, i, dt.date(2026, 1, 1)) for i, c in enumerate(cells)], "churn string, customer_id bigint, snapshot_date date")
+    assert [r[0] for r in rows.select(parse_number("churn")).collect()] == [None, 12.0, None, float("inf"), 1e20, 0.4, -0.9, 2.0, None, None]
+    report = label_quality(rows).first()
+    assert (report["zeros"], report["ones"], report["null_labels"], report["other_labels"]) == (2, 0, 5, 3)
+
+
+def test_stream_goes_on_after_a_record_of_versions_broke_off(spark, scratch_dir):
+    """Version rows made up for the test."""
+    versions = spark.createDataFrame([("g", 1, 1, dt.datetime(2026, 1, 1), "Approved", "a")], "model_group string, version int, revision int, created_at timestamp_ntz, status string, artifact_path string")
+    os.makedirs(os.path.join(scratch_dir, "_choices", "batch_id=0", "_temporary", "0"))
+    sink = ScoringSink(scratch_dir, lambda: versions, None)
+    assert [r["version"] for r in sink.choices(spark, 0).collect()] == [1]
+    later = versions.withColumn("version", F.lit(2))
+    assert [r["version"] for r in ScoringSink(scratch_dir, lambda: later, None).choices(spark, 0).collect()] == [1]
