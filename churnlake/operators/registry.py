@@ -83,10 +83,19 @@ def approvals_due(
     'Approved' and the approval description. Rejected versions are approved
     too; older approved versions are left as they are."""
     newest = latest_versions(history)
-    due = newest.where(
-        F.col("status").isNull() | (F.col("status") != F.lit(config.STATUS_APPROVED))
+    return _approvals(
+        newest.where(F.col("status").isNull() | (F.col("status") != F.lit(config.STATUS_APPROVED))), description
     )
-    return due.select(
+
+
+def approval_of(history: DataFrame, group: str, version: int, description: str = config.APPROVAL_DESCRIPTION) -> DataFrame:
+    """The row that approves one version: its current row with the next revision."""
+    chosen = (F.col("model_group") == group) & (F.col("version") == version)
+    return _approvals(current_versions(history.where(chosen)), description)
+
+
+def _approvals(current: DataFrame, description: str) -> DataFrame:
+    return current.select(
         "model_group",
         "version",
         (F.col("revision") + 1).cast("int").alias("revision"),
@@ -95,7 +104,21 @@ def approvals_due(
         F.lit(description).alias("description"),
         "artifact_path",
         "metrics_path",
-        *([F.col("run_id")] if "run_id" in history.columns else []),
+        *([F.col("run_id")] if "run_id" in current.columns else []),
+    )
+
+
+def next_version(history: DataFrame, group: str, run_id: int | None = None) -> DataFrame:
+    """One pending row for ``group``, without an artifact yet: its highest
+    version plus one, or 1, created after every version of the history."""
+    after_all = F.max("created_at") + F.make_dt_interval(secs=F.lit(1))
+    return history.agg(
+        F.lit(group).alias("model_group"),
+        (F.coalesce(F.max(F.when(F.col("model_group") == group, F.col("version"))), F.lit(0)) + 1).alias("version"),
+        F.lit(1).alias("revision"),
+        F.greatest(after_all, F.localtimestamp()).alias("created_at"),
+        F.lit(config.STATUS_PENDING).alias("status"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
     )
 
 

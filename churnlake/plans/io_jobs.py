@@ -40,15 +40,22 @@ def register_split_tables(
     folders, and report rows per table and date as read through the catalog."""
     base = base or catalog_base(spark)
     split_jobs.backfill_snapshot_splits(spark, sf_dir, base=base).count()
-    catalog.create_database(spark, database, config.DATABASE_COMMENT)
     dates = read_table(spark, sf_dir, "churn_snapshots").select("snapshot_date").distinct()
+    return declare_split_tables(spark, base, database).join(dates, "snapshot_date", "left_semi").select(
+        "table_name", "snapshot_date", "row_count"
+    )
+
+
+def declare_split_tables(spark: SparkSession, base: str, database: str) -> DataFrame:
+    """Declare database and split tables over written folders; rows per table
+    and date as read through the catalog."""
+    catalog.create_database(spark, database, config.DATABASE_COMMENT)
     parts = []
     for name in config.SPLITS:
         schema = split_store.read_split(spark, base, name).schema
         catalog.register_partitioned_table(spark, database, name, split_store.split_folder(base, name), schema)
         parts.append(
             spark.table(f"{database}.{name}")
-            .join(dates, "snapshot_date", "left_semi")
             .groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "snapshot_date", "row_count")

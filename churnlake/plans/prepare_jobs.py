@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from churnlake import config
 from churnlake.operators import prepare, profiles
 from churnlake.operators.ordering import scratch_table
+from churnlake.operators.split import tag_splits, with_label
 from churnlake.plans.sql_parts import (
     COERCED_COLUMNS,
     FEATURES,
@@ -23,7 +25,7 @@ from churnlake.plans.sql_parts import (
     number_sql,
     split_rows_cte,
 )
-from churnlake.plans.split_jobs import SPLIT_ROW_COLUMNS, labelled_snapshot
+from churnlake.plans.split_jobs import SPLIT_ROW_COLUMNS
 from churnlake.sources.model_store import fingerprint
 from churnlake.sources.tables import snapshots
 
@@ -46,15 +48,16 @@ def split_frames(
     spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT
 ) -> dict[str, DataFrame]:
     """Raw rows of each split of one snapshot (text attributes, int label)."""
-    labelled = labelled_snapshot(spark, sf_dir, snapshot_date).select(*SPLIT_ROW_COLUMNS)
+    labelled = split_rows(spark, sf_dir, snapshot_date)
     return {
         name: labelled.where(F.col("split") == name).drop("split") for name in config.SPLITS
     }
 
 
-# Prepared snapshots of this process, by session and content fingerprint of
-# the snapshot's rows: identical rows give identical splits and features.
-_PREPARED: dict[tuple[int, str, str], PreparedSnapshot] = {}
+# The last few prepared snapshots of each session, by content fingerprint of the
+# snapshot's rows: identical rows give identical splits and features.
+_PREPARED: WeakKeyDictionary[SparkSession, dict[tuple[str, str], PreparedSnapshot]] = WeakKeyDictionary()
+_PREPARED_KEPT = 8
 
 
 def prepare_snapshot(
@@ -68,15 +71,25 @@ def prepare_snapshot(
     split only. Within a process, a snapshot whose rows are unchanged is
     prepared once per session.
     """
-    day = str(snapshot_date)
-    key = (spark.sparkContext.applicationId, id(spark), fingerprint(snapshots(spark, sf_dir, snapshot_date)), day)
-    if key not in _PREPARED:
-        _PREPARED[key] = _prepare(spark, sf_dir, snapshot_date)
-    return _PREPARED[key]
+    known = _PREPARED.setdefault(spark, {})
+    key = (fingerprint(snapshots(spark, sf_dir, snapshot_date)), str(snapshot_date))
+    if key not in known:
+        known[key] = prepare_splits(split_rows(spark, sf_dir, snapshot_date), snapshot_date)
+        if len(known) > _PREPARED_KEPT:
+            del known[next(iter(known))]
+    return known[key]
 
 
-def _prepare(spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str) -> PreparedSnapshot:
-    labelled = labelled_snapshot(spark, sf_dir, snapshot_date).select(*SPLIT_ROW_COLUMNS)
+def split_rows(
+    spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str, columns: list[str] = SPLIT_ROW_COLUMNS
+) -> DataFrame:
+    """Rows of one snapshot with the integer label and their split. Only keys
+    and labels are ranked; whole rows stay where they are scanned."""
+    return tag_splits(with_label(snapshots(spark, sf_dir, snapshot_date))).select(*columns)
+
+
+def prepare_splits(labelled: DataFrame, snapshot_date: _dt.date | str) -> PreparedSnapshot:
+    """Prepare any rows that name their ``split`` and have an integer label."""
     numeric = prepare.coerce_numeric(
         labelled.withColumn(KEY_COPY, F.col(config.KEY)), passthrough=[KEY_COPY, "split"]
     )
@@ -183,9 +196,7 @@ def feature_missing_profile(
     spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Per split and attribute: rows, missing, infinite and junk cells."""
-    labelled = labelled_snapshot(
-        spark, sf_dir, snapshot_date, [config.KEY, config.LABEL, *config.ATTRIBUTES, config.NOTE]
-    )
+    labelled = split_rows(spark, sf_dir, snapshot_date, [*config.ATTRIBUTES, config.NOTE, "split"])
     return profiles.missing_profile(labelled, [*config.ATTRIBUTES, config.NOTE])
 
 

@@ -1,11 +1,11 @@
 """Scoring requests and customers with registered model versions.
 
 A request is scored by its model group's serving version: the newest
-version whose current status is 'Approved'. A *resolver* maps a serving
-version (group, version, artifact path) to a loaded :class:`ChurnModel`;
-each distinct model is loaded once on the driver and applied to its rows in
-one distributed ``transform``. The serving table has one row per model group,
-so it is small by construction; its size is checked before it is collected.
+version whose current status is 'Approved'. Each version's model is read from
+its own ``artifact_path``, and all requests are scored in one pass whatever the
+number of models (:mod:`churnlake.operators.model_bank`). Where the artifacts
+hold no model that can be read here, one model can stand in for all versions.
+The serving table has one row per model group, so it is small by construction.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from churnlake.functions.requests import encode_response
 from churnlake.operators import registry as reg
 from churnlake.operators import requests as rq
 from churnlake.operators.model import ChurnModel
+from churnlake.operators.model_bank import TreeTable, read_trees, score_with
 from churnlake.plans.prepare_jobs import KEY_COPY, prepare_snapshot
 from churnlake.plans.training_jobs import prediction_of, snapshot_model
 from churnlake.session import source_key, workspace
+from churnlake.sources import model_store
 from churnlake.sources.tables import read_table
 
-Resolver = Callable[[str, int, str], ChurnModel]
-
 RESPONSE_COLUMNS = ["request_id", "model_group", "version", "probability", "prediction", "response", "error"]
 
 
@@ -38,19 +38,23 @@ def serving_versions(history: DataFrame) -> DataFrame:
 
 
 class ModelCache:
-    """Loads each serving version's model once through a resolver, or holds
-    one model that serves every version (``shared`` makes it on first use)."""
+    """The models of serving versions, each read once from its artifact folder,
+    or one model for every version (``shared`` makes it on first use)."""
 
-    def __init__(self, resolver: Resolver | None = None, shared: Callable[[], ChurnModel] | None = None):
-        self.resolver = resolver
+    def __init__(self, shared: Callable[[], ChurnModel] | None = None):
         self.shared = shared
-        self.loaded: dict[tuple[str, int, str], ChurnModel] = {}
+        self.trees: dict[str, TreeTable] = {}
 
-    def get(self, group: str, version: int, artifact: str) -> ChurnModel:
-        key = (group, version, artifact)
-        if key not in self.loaded:
-            self.loaded[key] = self.resolver(group, version, artifact)
-        return self.loaded[key]
+    def score(self, rows: DataFrame, artifacts: list[str]) -> DataFrame:
+        """``rows`` with the probability by the model in their ``artifact_path``,
+        which is one of ``artifacts``."""
+        if self.shared:
+            return self.shared().score(rows)
+        new = sorted({a for a in artifacts if a} - self.trees.keys())
+        if new:
+            found = read_trees(rows.sparkSession, [model_store.model_folder(a) for a in new])
+            self.trees.update(zip(new, found))
+        return score_with(rows, "artifact_path", {a: self.trees[a] for a in artifacts if a})
 
 
 def _with_version(decoded: DataFrame, serving: DataFrame) -> DataFrame:
@@ -65,33 +69,10 @@ def score_decoded(decoded: DataFrame, serving: DataFrame, models: ModelCache) ->
     error); a group without one gets the error ``no_version``. Rows with an
     error get no probability.
     """
+    tagged = _with_version(decoded, serving.select("model_group", "version", "artifact_path"))
+    artifacts = [] if models.shared else [r[0] for r in serving.select("artifact_path").distinct().collect()]
     prob = F.when(F.col("error").isNull(), F.col("probability"))
-    if models.shared:
-        tagged = _with_version(decoded, serving.select("model_group", "version"))
-        return models.shared().score(tagged).withColumn("probability", prob)
-    spark = decoded.sparkSession
-    rows = serving.collect()  # each row is a model to load
-    model_ids: dict[int, int] = {}
-    distinct: list[ChurnModel] = []
-    mapping = []
-    for r in rows:
-        m = models.get(r["model_group"], r["version"], r["artifact_path"])
-        if id(m) not in model_ids:
-            model_ids[id(m)] = len(distinct)
-            distinct.append(m)
-        mapping.append((r["model_group"], r["version"], model_ids[id(m)]))
-    table = F.broadcast(
-        spark.createDataFrame(mapping, "model_group string, version int, model_idx int")
-    )
-    tagged = _with_version(decoded, table)
-    parts = [
-        model.score(tagged.where(F.col("model_idx") == i)) for i, model in enumerate(distinct)
-    ]
-    parts.append(tagged.where(F.col("model_idx").isNull()).withColumn("probability", F.lit(None).cast("double")))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return scored.withColumn("probability", prob)
+    return models.score(tagged, artifacts).withColumn("probability", prob).drop("artifact_path")
 
 
 def respond(scored: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -74,7 +74,7 @@ def fit_snapshot(
     settings: TreeSettings = TreeSettings(),
 ) -> tuple[ChurnModel, dict]:
     """Fit on train rows with a 0/1 label, score validation; returns the model
-    and the run summary."""
+    and the run summary. The AUC is null unless validation has both labels."""
     train = prep.prepared["train"]
     validation = prep.prepared["validation"]
     counts = (
@@ -86,9 +86,6 @@ def fit_snapshot(
     )
     by = {(r["s"], bool(r["u"])): r["count"] for r in counts}
     train_rows = by.get(("train", True), 0)
-    for name in ("train", "validation"):
-        if not by.get((name, True)):
-            raise ValueError(f"the {name} split has no row with a usable 0/1 label")
     model = fit_churn_model(train.where(usable_label()), prep.features, settings=settings)
     scored = model.score(validation.where(usable_label()))
     auc = exact_auc(scored, "probability", config.LABEL).first()["auc"]
@@ -142,8 +139,8 @@ def train_churn_model(
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Fit boosted trees on one snapshot's train split, save the model and
-    report validation AUC. Raises when train or validation has no usable
-    label, or train only one class."""
+    report validation AUC. Raises when train has no usable label or only one
+    class."""
     return _summary_frame(spark, train_snapshot(spark, sf_dir, snapshot_date, settings)[1])
 
 
@@ -161,6 +158,15 @@ def snapshot_model(
     return found or train_snapshot(spark, sf_dir, day, settings)
 
 
+def snapshot_artifact(
+    spark: SparkSession, sf_dir: str, snapshot_date: _dt.date | str, settings: TreeSettings = TreeSettings()
+) -> str:
+    """The folder of the run that :func:`snapshot_model` returns, which is made
+    when there is none."""
+    snapshot_model(spark, sf_dir, snapshot_date, settings)
+    return join_path(model_store_root(spark), _snapshot_key(spark, sf_dir, _as_date(snapshot_date), settings))
+
+
 def fit_boosted_trees(
     spark: SparkSession,
     sf_dir: str,

@@ -1,11 +1,11 @@
 """The end-to-end churn workflow for one snapshot date.
 
-Steps, in order: ingest the date's landing CSV files, split the snapshot,
-register the split tables (the session's one catalogued split dataset), train and evaluate the model, extract and publish
-archive metrics, register archives as versions, approve each group's newest
-version, and score the request log with the approved versions. Every step is
-one of the library's jobs; the result reports each step's output rows and
-wall time (for training, the rows that the model was fitted on).
+Every step works on what an earlier one left: the date's landing files are
+ingested, keyed and split; the split folders are declared in the catalog; a model
+is trained on them; it is registered as the next version of every model group and
+approved; and the request log is scored with the approved versions. Metrics of
+the archives that the registry already names are published on the way. The result
+reports each step's output rows and wall time (for training, the fitted rows).
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ import datetime as _dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlake import config
-from churnlake.plans import ingest_jobs, io_jobs, registry_jobs, scoring_jobs, split_jobs, training_jobs
-from churnlake.session import join_path, source_key, workspace
+from churnlake.operators.model import TreeSettings
+from churnlake.plans import ingest_jobs, io_jobs, landed_jobs, registry_jobs, scoring_jobs
+from churnlake.session import join_path, path_key, source_key, workspace
 from churnlake.sources import archives as arch
+from churnlake.sources import split_store
 from churnlake.sources.tables import read_table
 from churnlake.sources.version_table import VersionTable
 
@@ -30,42 +33,51 @@ def run_churn_workflow(
     snapshot_date: _dt.date | str = config.DEFAULT_SNAPSHOT,
     relative_to: str | None = None,
     out: str | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Run every step for one date; returns ``step, rows, seconds``."""
+    """Run every step for one date; returns ``step, rows, seconds``. The catalog
+    database is named after ``out``, which holds all results."""
     out = out or workspace(spark, "workflow", source_key(sf_dir))
+    base, keyed, splits = (join_path(out, name) for name in ("base", "keyed", "splits"))
     report: list[tuple[str, int, float]] = []
 
-    def step(name: str, action) -> None:
+    def step(name: str, action):
         started = time.time()
-        rows = action()
+        rows, result = action()
         report.append((name, int(rows), round(time.time() - started, 3)))
+        return result
 
-    step("ingest", lambda: ingest_jobs.ingest_snapshot_csv(
-        spark, landing_dir, join_path(out, "base_table"), snapshot_date, relative_to).count())
-    step("split", lambda: split_jobs.split_snapshot(
-        spark, sf_dir, snapshot_date, base=join_path(out, "splits")).count())
-    step("catalog", lambda: io_jobs.register_split_tables(spark, sf_dir).count())
-    step("train", lambda: training_jobs.train_snapshot(spark, sf_dir, snapshot_date)[1]["train_rows"])
+    def counted(df: DataFrame) -> tuple[int, DataFrame]:
+        return df.count(), df
+
+    step("ingest", lambda: counted(ingest_jobs.ingest_snapshot_csv(spark, landing_dir, base, snapshot_date, relative_to)))
+    step("key", lambda: counted(landed_jobs.key_landed_rows(spark, base, keyed, snapshot_date)))
+    step("split", lambda: (landed_jobs.split_landed_rows(spark, keyed, splits, snapshot_date).agg(F.sum("rows")).first()[0], None))
+    step("catalog", lambda: counted(io_jobs.declare_split_tables(spark, splits, f"{config.DATABASE}_{path_key(out)}")))
+
+    def train() -> tuple[int, str]:
+        folders = [split_store.split_folder(splits, name, snapshot_date) for name in ("train", "validation")]
+        artifact, _, summary = landed_jobs.train_from_folders(spark, *folders, join_path(out, "models"), snapshot_date, settings)
+        return summary["train_rows"], artifact
+
+    artifact = step("train", train)
     metrics = arch.archive_metrics(read_table(spark, sf_dir, "model_archives"))
-    step("metrics", lambda: registry_jobs.publish_run_metrics(metrics, join_path(out, "run_metrics")).count())
+    step("metrics", lambda: counted(registry_jobs.publish_run_metrics(metrics, join_path(out, "run_metrics"))))
+
     table = VersionTable.seeded(spark, join_path(out, "registry"), read_table(spark, sf_dir, "model_versions"))
-    archives = read_table(spark, sf_dir, "model_archives").select(
-        "run_id", "model_group", "archive_path", "modified_at"
+    requests = read_table(spark, sf_dir, "score_requests")
+    groups = table.read().select("model_group").union(requests.select("model_group")).distinct()
+    latest = table.read().agg(F.greatest(F.max("created_at") + F.make_dt_interval(secs=F.lit(1)), F.localtimestamp())).first()[0]
+    releases = groups.select(
+        "model_group", F.lit(artifact).alias("archive_path"), F.lit(latest).alias("modified_at"), F.lit(None).cast("bigint").alias("run_id")
     )
-    step("register", lambda: registry_jobs.register_archives(table, archives).count())
-    step("approve", lambda: registry_jobs.approve_latest(table).count())
+    step("register", lambda: counted(registry_jobs.register_archives(table, releases)))
+    step("approve", lambda: counted(registry_jobs.approve_latest(table)))
 
-    def score() -> int:
-        serving = scoring_jobs.serving_versions(table.read())
-        models = snapshot_models(spark, sf_dir, snapshot_date)
-        responses = scoring_jobs.score_requests(read_table(spark, sf_dir, "score_requests"), serving, models)
+    def score() -> tuple[int, None]:
+        responses = scoring_jobs.score_requests(requests, scoring_jobs.serving_versions(table.read()), scoring_jobs.ModelCache())
         responses.write.mode("overwrite").parquet(join_path(out, "responses"))
-        return spark.read.parquet(join_path(out, "responses")).count()
+        return spark.read.parquet(join_path(out, "responses")).count(), None
 
     step("score", score)
     return spark.createDataFrame(report, "step string, rows bigint, seconds double")
-
-
-def snapshot_models(spark: SparkSession, sf_dir: str, snapshot_date) -> scoring_jobs.ModelCache:
-    """Serving models: every version scored with the snapshot's model."""
-    return scoring_jobs.snapshot_models(spark, sf_dir, snapshot_date)

@@ -46,16 +46,21 @@ def model_key(data_fingerprint: str, settings: object, *extra: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
 
 
+def model_folder(run: str) -> str:
+    """Where a run's folder holds the model."""
+    return join_path(run, "model")
+
+
 def save_run(spark: SparkSession, root: str, key: str, model: ChurnModel, summary: dict) -> str:
-    """Save the model, then its summary row; returns the model path."""
-    path = join_path(root, key, "model")
-    model.save(path)
+    """Save the model, then its summary row; returns the run's folder."""
+    run = join_path(root, key)
+    model.save(model_folder(run))
     spark.createDataFrame([Row(**summary)]).coalesce(1).write.mode("overwrite").json(
         join_path(root, key, "summary")
     )
     with _LOCK:
         _LOADED[(root, key)] = (model, dict(summary))
-    return path
+    return run
 
 
 def load_run(spark: SparkSession, root: str, key: str) -> tuple[ChurnModel, dict] | None:
@@ -69,7 +74,7 @@ def load_run(spark: SparkSession, root: str, key: str) -> tuple[ChurnModel, dict
         return None
     if not rows:
         return None
-    found = ChurnModel.load(join_path(root, key, "model")), rows[0].asDict()
+    found = ChurnModel.load(model_folder(join_path(root, key))), rows[0].asDict()
     with _LOCK:
         _LOADED[(root, key)] = found
     return found
