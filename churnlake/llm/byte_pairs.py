@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Callable
 from functools import cache
 
@@ -29,7 +30,11 @@ from churnlake.llm import text_arrays as ta
 LETTER, NUMBER, SPACE = 1, 2, 3
 #: Letters that form a token of their own with an apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+#: Merged pre-tokens that are remembered; once there are as many new ones, those
+#: not met since the last time are forgotten.
 REMEMBERED = 400_000
+#: Text bytes that are encoded at once: a pre-token is looked up once for all of them.
+SLICE_BYTES = 1 << 20
 
 
 @cache
@@ -123,7 +128,12 @@ class PerfectHash:
         return np.where(self.keys[slot] == keys, self.entry[slot], -1)
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def pair_ranks(ranks: dict[bytes, int]) -> list[int | None]:
+    """The rank of every pair of bytes, first byte times 256 plus second."""
+    return [ranks.get(bytes(divmod(i, 256))) for i in range(1 << 16)]
+
+
+def merge_bytes(piece: bytes, ranks: dict[bytes, int], pairs: list[int | None]) -> list[int]:
     """Ids of one pre-token: always merge the adjacent pair of lowest rank,
     the leftmost first. ``end[i]`` is where the symbol that starts at i ends,
     ``begin[j]`` where the one that ends at j starts. A heap entry holds rank,
@@ -134,7 +144,9 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     find, push, pop = ranks.get, heapq.heappush, heapq.heappop
     end, begin = list(range(1, n + 1)) + [0], list(range(-1, n))
     heap = [
-        ((rank << width | i) << width) | i + 2 for i in range(n - 1) if (rank := find(piece[i : i + 2])) is not None
+        ((rank << width | i) << width) | i + 2
+        for i, (a, b) in enumerate(zip(piece, piece[1:]))
+        if (rank := pairs[a << 8 | b]) is not None
     ]
     heapq.heapify(heap)
     while heap:
@@ -173,24 +185,29 @@ class Vocabulary:
         self.token_ends[1 + np.array([self.ranks[t] for t in by_id])] = [len(t) for t in by_id]
         self.token_ends = np.cumsum(self.token_ends)
         self.token_bytes = np.frombuffer(b"".join(by_id), dtype=np.uint8)
-        self.merged: dict[int, list[int]] = {}
+        self.pairs = pair_ranks(self.ranks)
+        self.merged: dict[int, bytes] = {}
+        self.merged_before: dict[int, bytes] = {}
 
-    def _merged(self, keys: list[int], spans: zip, raw: bytes) -> list[list[int]]:
-        """Ids of pre-tokens that are no tokens, remembered by key."""
+    def _merged(self, keys: list[int], spans: zip, raw: bytes) -> list[bytes]:
+        """Ids of pre-tokens that are no tokens, remembered by key, as 32-bit integers."""
         if len(self.merged) > REMEMBERED:
-            self.merged.clear()
-        out, seen, ranks = [], self.merged, self.ranks
+            self.merged, self.merged_before = {}, self.merged
+        out, seen, before, ranks, pairs = [], self.merged, self.merged_before, self.ranks, self.pairs
         for key, (start, end) in zip(keys, spans):
             ids = seen.get(key)
             if ids is None:
-                ids = seen[key] = merge_bytes(raw[start:end], ranks)
+                ids = before.get(key)
+                if ids is None:
+                    ids = array("I", merge_bytes(raw[start:end], ranks, pairs)).tobytes()
+                seen[key] = ids
             out.append(ids)
         return out
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         out = [pa.array([], pa.binary())]
-        for _, _, data, offsets in ta.text_slices(texts):
+        for _, _, data, offsets in ta.text_slices(texts, SLICE_BYTES):
             starts, first = pre_tokens(data, offsets)
             ends = np.append(starts[1:], len(data))[: len(starts)]
             keys, index, which = np.unique(
@@ -201,11 +218,11 @@ class Vocabulary:
             spans = zip(starts[index[missing]].tolist(), ends[index[missing]].tolist())
             pieces = self._merged(keys[missing].tolist(), spans, data.tobytes())
             sizes = np.ones(len(keys), dtype=np.int64)
-            sizes[missing] = [len(p) for p in pieces]
+            sizes[missing] = [len(p) // 4 for p in pieces]
             at = np.concatenate([[0], np.cumsum(sizes)])
             ids = np.empty(at[-1], dtype=np.uint32)
             ids[at[:-1]] = self.ids[np.maximum(entry, 0)]
-            ids[_ranges(at[missing], sizes[missing])] = [i for p in pieces for i in p]
+            ids[_ranges(at[missing], sizes[missing])] = np.frombuffer(b"".join(pieces), dtype=np.uint32)
             n = sizes[which]
             token_at = np.concatenate([[0], np.cumsum(n)])
             out.append(_binary(ids[_ranges(at[which], n)], token_at[first] * 4))
