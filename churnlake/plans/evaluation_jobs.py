@@ -11,11 +11,13 @@ from churnlake import config
 from churnlake.functions.numbers import finite_or_null, parse_number
 from churnlake.operators import prepare
 from churnlake.operators.auc import binned_auc, exact_auc
+from churnlake.operators.auc_summary import auc_of_ranges, summarise
 from churnlake.operators.profiles import segment_errors
 from churnlake.operators.split import stratified_split, with_label
 from churnlake.plans.prepare_jobs import KEY_COPY, prepare_snapshot
 from churnlake.plans.sql_parts import label_sql, number_sql
 from churnlake.plans.training_jobs import snapshot_model, usable_label
+from churnlake.session import source_key, workspace
 from churnlake.sources.tables import snapshots
 
 
@@ -191,3 +193,28 @@ FROM cnt JOIN wins USING (snapshot_date, feature)
 
 
 FEATURE_SCREENING_AUC_SQL = _screening_sql()
+
+
+def store_auc_summaries(rows: DataFrame, out: str) -> None:
+    """Store one summary for each ``snapshot_date`` of ``rows`` (``score`` and
+    ``label``); summaries of other dates stay."""
+    (
+        summarise(rows, "score", "label", "snapshot_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(out)
+    )
+
+
+def auc_by_date_range(
+    spark: SparkSession, sf_dir: str, feature: str = "longten", negate: bool = True, out: str | None = None
+) -> DataFrame:
+    """Estimate the AUC of one attribute as a churn score over every range of
+    snapshot dates, from stored summaries of the dates alone. With ``negate`` a
+    lower value means more likely to leave."""
+    out = out or workspace(spark, "monitoring", source_key(sf_dir), "auc_summaries", f"{feature}-{negate}")
+    value = parse_number(feature)
+    rows = with_label(snapshots(spark, sf_dir).select("snapshot_date", config.LABEL, feature))
+    store_auc_summaries(rows.select("snapshot_date", (-value if negate else value).alias("score"), F.col(config.LABEL).alias("label")), out)
+    return auc_of_ranges(spark.read.parquet(out), "snapshot_date")

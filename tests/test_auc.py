@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from churnlake.operators.auc import binned_auc, exact_auc
+from churnlake.operators.auc_summary import auc_of_ranges
 from churnlake.operators.profiles import segment_errors
+from churnlake.plans.evaluation_jobs import store_auc_summaries
 
 
 def brute_auc(rows):
@@ -105,3 +110,28 @@ def test_segment_errors(spark):
     got = {r["segment"]: tuple(r)[2:] for r in segment_errors(df, {"ed": "level"}, "churn").collect()}
     assert got[1.0][:2] == (3, 1) and got[1.0][3:] == (0.5, 1.0)
     assert got[None] == (1, 1, 0.7, None, 0.0)
+
+
+def test_stored_summaries_give_the_auc_of_any_range(spark, tmp_path):
+    rng = random.Random(6)
+    days = [dt.date(2026, 1, d) for d in range(1, 6)]
+    score = {0: lambda: rng.gauss(0, 1), 1: lambda: float(rng.randint(0, 2)), 2: lambda: rng.choice([math.inf, -math.inf, 0.0]), 3: lambda: rng.expovariate(1), 4: lambda: None}
+    rows = [(days[d], s if s is None else s + label, label) for d in range(5) for _ in range([6000, 4000, 50, 3, 20][d]) for label in [rng.choice([0, 0, 1])] for s in [score[d]()]]
+    rows += [(days[0], math.nan, 1), (days[0], 1.0, 7), (days[0], 1.0, None)]
+    out = str(tmp_path / "summaries")
+    frame = lambda chosen: spark.createDataFrame(chosen, "snapshot_date date, score double, label int")
+    store_auc_summaries(frame([(day, 0.0, 1) for day in days[:2]]), out)  # replaced below
+    store_auc_summaries(frame([r for r in rows if r[0] <= days[1]]), out)
+    store_auc_summaries(frame([r for r in rows if r[0] > days[1]]), out)
+    got = {(r["from_date"], r["to_date"]): r for r in auc_of_ranges(spark.read.parquet(out), "snapshot_date").collect()}
+    assert len(got) == 15
+    for (first, last), r in got.items():
+        usable = [(s, label) for day, s, label in rows if first <= day <= last and s is not None and not math.isnan(s) and label in (0, 1)]
+        ones, zeros = (np.array([s for s, label in usable if label == k]) for k in (1, 0))
+        assert (r["positives"], r["negatives"]) == (len(ones), len(zeros))
+        if not len(ones) or not len(zeros):
+            assert r["auc"] is None
+            continue
+        order = np.sort(zeros)
+        exact = (np.searchsorted(order, ones, "left") + np.searchsorted(order, ones, "right")).mean() / 2 / len(zeros)
+        assert abs(r["auc"] - exact) <= 0.01 * exact, (first, last)
