@@ -77,7 +77,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .join(F.broadcast(carried), (F.col("part") == F.col("at")) & F.col("site").eqNullSafe(F.col("of")), "left")
         .withColumn("match", F.coalesce("here", "carried"))
     )
-    same = [_header(h) == F.col("match.headers")[h] for h in ("etag", "last-modified")]
+    # A 304 answer compares entity tags weakly: "v1" and W/"v1" are the same.
+    strong = lambda tag: F.regexp_replace(tag, "^W/", "")
+    same = [
+        strong(_header("etag")) == strong(F.col("match.headers")["etag"]),
+        _header("last-modified") == F.col("match.headers")["last-modified"],
+    ]
     status = (
         F.when(F.col("match").isNull(), "missing")
         .when(same[0] | (same[0].isNull() & same[1]), "resolved")

@@ -33,12 +33,17 @@ from pyspark.sql import functions as F
 from churnlake.llm.joins import join_small
 from churnlake.operators.ordering import scratch_table
 
+# A tag's attributes. Outside quotes they hold no "<", so that a tag that is never
+# closed costs no more than the way to the next one.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
+#: Most characters that a title with markup in it may have.
+TITLE_CHARS = 1000
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|svg|iframe|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<title\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:.*?</title\s*>|[^<]*)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
+    rf"|<(?P<hidden>script|style|noscript|template|svg|iframe|textarea|select)\b{_ATTRIBUTES}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<title\b{_ATTRIBUTES}>(?:[^<]*+</title\s*>|.{{0,{TITLE_CHARS}}}?</title\s*>|[^<]*)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attrs>{_ATTRIBUTES})>"
+    r"|<[!?/][^<>]*+>"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from functools import reduce
 
 from churnlake.llm.revisits import resolve_revisits
@@ -86,3 +87,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert [out[i].status for i in (2, 4, 5, 6, 7)] == ["resolved", "changed", "unverified", "missing", "missing"]
     assert all(out[101 + i].response_id == 100 for i in range(400))
     assert resolve_revisits(records.where("false")).count() == 0
+
+
+def test_unclosed_tags_cost_no_more_than_their_length():
+    for piece in ("<script ", '<a "', "<a<", "</ ", "<title>", "<!-- "):
+        started = time.process_time()
+        main_text(piece * (500_000 // len(piece)), {})
+        assert time.process_time() - started < 20, piece  # seconds; with the square of the length it would be minutes
+
+
+def test_entity_tags_are_compared_weakly(spark):
+    """Captures made up for the test."""
+    at = dt.datetime(2026, 1, 1)
+    tags = {1: ('"v1"', 'W/"v1"'), 2: ('W/"v1"', '"v1"'), 3: ('W/"v1"', 'W/"v2"')}
+    rows = [(10 * i + k, f"http://a/{i}", at + dt.timedelta(days=k), ("response", "revisit")[k], {"etag": t}) for i, pair in tags.items() for k, t in enumerate(pair)]
+    records = spark.createDataFrame(rows, "record_id int, url string, captured_at timestamp, kind string, headers map<string,string>")
+    assert {r.record_id: r.status for r in resolve_revisits(records).collect()} == {11: "resolved", 21: "resolved", 31: "changed"}
