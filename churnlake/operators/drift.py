@@ -25,21 +25,28 @@ from churnlake.operators.ordering import scratch_table
 _DEC = "decimal(38,0)"
 
 
-def _cells(rows: DataFrame, features: Sequence[str], group: str | None) -> DataFrame:
+def _cells(rows: DataFrame, features: Sequence[str], group: str | None, usable: str | None = None) -> DataFrame:
     """(group, feature, value, n): how often each value occurs; null and NaN are missing."""
     value = lambda f: F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double"))
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), value(f).alias("value")) for f in features]))
     key = F.col(group) if group else F.lit(None).cast("string")
-    return rows.select(key.alias("grp"), pairs.alias("c")).groupBy("grp", "c.feature", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    counts = F.col(usable) if usable else F.lit(True)
+    cells = rows.select(key.alias("grp"), counts.alias("counts"), pairs.alias("c")).groupBy("grp", "c.feature", "c.value")
+    return cells.agg(F.count_if("counts").alias("n")).where("n > 0")
 
 
-def feature_drift(baseline: DataFrame, live: DataFrame, features: Sequence[str], group: str) -> DataFrame:
+def feature_drift(baseline: DataFrame, live: DataFrame, features: Sequence[str], group: str, usable: str | None = None) -> DataFrame:
     """Per group of ``live`` and feature: the group's ``rows``, the share of
     missing values in the baseline (null if it has no rows) and in the group,
-    and ``drift``, the distance in [0, 1], null if either has no value."""
+    and ``drift``, the distance in [0, 1], null if either has no value.
+
+    Only rows of ``live`` where the boolean column ``usable`` holds are counted.
+    The counting sees to that, as a filter on a column with a long derivation,
+    like the error of a decoded request, would repeat the derivation in the plan
+    at each of its uses."""
     cells = scratch_table(
         _cells(baseline, features, None).withColumn("live", F.lit(False))
-        .unionByName(_cells(live, features, group).withColumn("live", F.lit(True)))
+        .unionByName(_cells(live, features, group, usable).withColumn("live", F.lit(True)))
         .repartitionByRange("feature", "value")
         .withColumn("part", F.spark_partition_id()),
         "drift-cells",

@@ -32,8 +32,8 @@ def request_feature_drift(
     out = out or workspace(spark, "monitoring", source_key(sf_dir), "request_drift")
     train = prepare.coerce_numeric(split_rows(spark, sf_dir, snapshot_date, [*config.ATTRIBUTES, "split"]).where("split = 'train'"))
     requests = rq.dedupe_requests(read_table(spark, sf_dir, "score_requests"))
-    live = rq.decode(requests, keep=("request_id", "model_group")).where("error IS NULL")
-    found = feature_drift(train, live, config.ATTRIBUTES, "model_group").withColumnsRenamed({"rows": "requests", "baseline_missing": "train_missing"})
+    live = rq.decode(requests, keep=("request_id", "model_group")).withColumn("decoded", F.col("error").isNull())
+    found = feature_drift(train, live, config.ATTRIBUTES, "model_group", usable="decoded").withColumnsRenamed({"rows": "requests", "baseline_missing": "train_missing"})
     found.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
