@@ -8,9 +8,12 @@ becomes a slot, while text that stays the same belongs to the template. Partial
 wrappers are inferred per batch and then merged per host, so no task holds the
 pages of a whole host.
 
-A page's main text is what lies outside menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments. Template text is left out too, but
-only around the article: a heading that all articles of a host share stays.
+The wrapper tells where the article is: in the innermost element that holds the
+headline's slot and most of the text in slots. A page's main text is what it has
+there, without the parts that tags or names tell to be menus, forms, adverts or
+reader comments. A heading that all articles of a host share stays, as it lies
+within. Where fewer than ``EVIDENCE`` different pages of a host are known, or a
+page lacks that element, the main text is all that tags and names don't exclude.
 
 Defined results for odd input: null or empty html gives an empty text; a null
 url belongs to a host of its own; unclosed or stray tags are repaired; repeated
@@ -73,6 +76,8 @@ OUTSIDE_NAMES = OUTSIDE_WORDS.union(
 )
 #: Tags whose elements hold a single block of text or a part of a list or table.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table thead tbody tfoot tr td th figure figcaption address".split())
+HEADLINES = ("h1", "h2", "h3")
+#: Different pages that must show a part of a host's wrapper before it counts.
 EVIDENCE = 5
 
 
@@ -82,7 +87,7 @@ class Element:
     __slots__ = ("tag", "label")
 
     def __init__(self, tag: str, names: str):
-        self.tag, self.label = tag, f"{tag} {names}".strip()
+        self.tag, self.label = tag, f"{tag} {names.replace('/', '-')}".strip()
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
@@ -154,10 +159,9 @@ def around_article(page: list[tuple[tuple[Element, ...], str]]) -> set[Element]:
     return {*paths.get(article, ()), *paths.get(main, ())}
 
 
-def outside(path: tuple[Element, ...], around: set[Element]) -> bool:
+def outside(path: tuple[Element, ...], around: set[Element] = frozenset(), in_article: bool = False) -> bool:
     """Whether a block lies in a part of the page that is not the article.
     Names of the elements in ``around`` don't count."""
-    in_article = False
     for e in path:
         if e.tag in OUTSIDE_TAGS or (e.tag == "header" and not in_article):
             return True
@@ -167,13 +171,14 @@ def outside(path: tuple[Element, ...], around: set[Element]) -> bool:
     return False
 
 
-# A wrapper is a list of items [label, optional, repeated, text, pages]: the
+# A wrapper is a list of items [label, optional, repeated, text, pages, chars]: the
 # path of a block, whether some pages lack it, whether it repeats, its text's
-# hash while all pages agree (else null), and a few of the pages that show it.
+# hash while all pages agree (else null, a slot), a few of the pages that show it,
+# and the length of its text on all pages.
 
 
 def _join(a: list, b: list) -> list:
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, sorted({*a[4], *b[4]})[:EVIDENCE]]
+    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, sorted({*a[4], *b[4]})[:EVIDENCE], a[5] + b[5]]
 
 
 def fold(items: list[list]) -> list[list]:
@@ -233,13 +238,56 @@ def align(a: list[list], b: list[list]) -> list[list]:
 def wrapper_of(html: str) -> list[list]:
     """The wrapper of a single page."""
     page = xxhash.xxh32_intdigest(html)
-    return fold([[label_of(path), False, False, xxhash.xxh64_hexdigest(text), [page]] for path, text in blocks(html)])
+    return fold([[label_of(path), False, False, xxhash.xxh64_hexdigest(text), [page], len(text)] for path, text in blocks(html)])
 
 
 def template_text(wrapper: list[list]) -> dict[str, str]:
     """Path and text hash of blocks that hold the same text on every page,
     where enough different pages show it."""
-    return {label: text for label, _, _, text, pages in wrapper if text and len(pages) >= EVIDENCE}
+    return {label: text for label, _, _, text, pages, _ in wrapper if text and len(pages) >= EVIDENCE}
+
+
+def article_place(wrapper: list[list]) -> tuple[str, str | None] | None:
+    """The paths of the element that holds the article and of its headline, told
+    by the wrapper's slots. None if too few different pages show any."""
+    slots = [(label, chars) for label, _, _, text, pages, chars in wrapper if text is None and len(pages) >= EVIDENCE]
+    # Named parts like long reader comments don't compete, unless all is in one.
+    # A header does, as it may hold the headline.
+    elements = lambda label: tuple(Element(*e.partition(" ")[::2]) for e in label.split("/"))
+    slots = [s for s in slots if not outside(elements(s[0]), in_article=True)] or slots
+    headings = [(label.rsplit("/", 1)[-1].split()[0], at, label) for at, (label, _) in enumerate(slots)]
+    headline = min((h for h in headings if h[0] in HEADLINES), default=(None,) * 3)[2]
+    total = sum(chars for _, chars in slots)
+    place: list[str] = []
+    while True:
+        within: dict[str, int] = {}
+        for label, chars in slots:
+            path = label.split("/")
+            if path[: len(place)] == place and len(path) > len(place):
+                within[path[len(place)]] = within.get(path[len(place)], 0) + chars
+        most = max(within, key=within.get, default=None)
+        if most is None or 2 * within[most] <= total or most.split()[0] in TEXT_TAGS:
+            break
+        if headline and headline.split("/")[: len(place) + 1] != [*place, most]:
+            break
+        place.append(most)
+    return ("/".join(place), headline) if place else None
+
+
+def in_place(page: list[tuple[tuple[Element, ...], str]], place: str, headline: str | None) -> list[str]:
+    """The article's blocks on a page: those in the elements at ``place`` that
+    have a headline, or else in the longest one. Empty if the page has none."""
+    depth = place.count("/") + 1
+    found: dict[Element, list[tuple[tuple[Element, ...], str]]] = {}
+    for path, text in page:
+        if len(path) >= depth and label_of(path[:depth]) == place:
+            found.setdefault(path[depth - 1], []).append((path, text))
+    chosen = [part for part in found.values() if any(label_of(path) == headline for path, _ in part)]
+    chosen = chosen or sorted(found.values(), key=lambda part: -sum(len(text) for _, text in part))[:1]
+    # The headline's own header belongs to the article, that of a whole site doesn't.
+    tags = {e.split()[0] for e in place.split("/")} | {"main" for e in (headline or "").split("/")[depth:] if e.startswith("header")}
+    inside = not tags.isdisjoint(("article", "main"))
+    return [text for part in chosen for path, text in part if not outside(path[depth:], in_article=inside)]
 
 
 def article_region(own: list[tuple[Element, ...]]) -> Element | None:
@@ -254,9 +302,13 @@ def article_region(own: list[tuple[Element, ...]]) -> Element | None:
     return region
 
 
-def main_text(html: str, template: dict[str, str]) -> str:
+def main_text(html: str, template: dict[str, str], place: tuple[str, str | None] | None = None) -> str:
     """The blocks of the article, with two line feeds between them."""
     page = list(blocks(html))
+    if place:
+        article = in_place(page, *place)
+        if article:
+            return "\n\n".join(article)
     around = around_article(page)
     page = [(path, text) for path, text in page if not outside(path, around)]
     if template:
@@ -269,6 +321,12 @@ def main_text(html: str, template: dict[str, str]) -> str:
     return "\n\n".join(text for _, text in page)
 
 
+def compiled_wrapper(wrapper: list[list]) -> str | None:
+    """What extraction needs of a wrapper, as JSON; null if that is nothing."""
+    template, place = template_text(wrapper), article_place(wrapper)
+    return json.dumps([template, place]) if template or place else None
+
+
 def host_templates(pages: DataFrame, salt: int = 64) -> DataFrame:
     """(host, template) from ``pages`` (host, html). Batches give partial
     wrappers; those of a host are merged in up to ``salt`` groups, then in one."""
@@ -296,10 +354,10 @@ def host_templates(pages: DataFrame, salt: int = 64) -> DataFrame:
     schema = "host string, part int, wrapper string"
     some = pages.select("host", "html").mapInArrow(infer, schema).groupBy("host", "part").applyInArrow(merge, schema)
     whole = some.groupBy("host").applyInArrow(merge, schema)
-    compiled = F.arrow_udf(
-        lambda w: pa.array([json.dumps(template_text(json.loads(x))) for x in w.to_pylist()], pa.string()), "string"
+    compile_all = F.arrow_udf(
+        lambda w: pa.array([compiled_wrapper(json.loads(x)) for x in w.to_pylist()], pa.string()), "string"
     )
-    return scratch_table(whole.select("host", compiled("wrapper").alias("template")), "templates")
+    return scratch_table(whole.select("host", compile_all("wrapper").alias("template")), "templates")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", out: str = "main_text") -> DataFrame:
@@ -308,11 +366,11 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     host = F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     keyed = pages.withColumn("__host", host)
     templates = host_templates(keyed.select(F.col("__host").alias("host"), F.col(html).cast("string").alias("html")))
-    useful = templates.where("template != '{}'").withColumnRenamed("host", "__host").withColumnRenamed("template", "__template")
+    useful = templates.where("template IS NOT NULL").withColumnRenamed("host", "__host").withColumnRenamed("template", "__template")
 
     def extract(texts: pa.Array, templates: pa.Array) -> pa.Array:
         known = {t: json.loads(t) for t in templates.unique().to_pylist() if t}
-        return pa.array([main_text(x.as_py() or "", known.get(t.as_py(), {})) for x, t in zip(texts, templates)], pa.string())
+        return pa.array([main_text(x.as_py() or "", *known.get(t.as_py(), ({},))) for x, t in zip(texts, templates)], pa.string())
 
     joined = join_small(keyed, useful, "__host", how="left", size=F.length("__template"))
     return joined.withColumn(out, F.arrow_udf(extract, "string")(F.col(html).cast("string"), "__template")).select(

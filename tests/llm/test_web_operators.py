@@ -7,7 +7,7 @@ import time
 from functools import reduce
 
 from churnlake.llm.revisits import resolve_revisits
-from churnlake.llm.wrappers import EVIDENCE, align, extract_main_text, fold, main_text, template_text, wrapper_of
+from churnlake.llm.wrappers import EVIDENCE, align, article_place, extract_main_text, fold, main_text, template_text, wrapper_of
 
 
 def page(i: int, extra: str = "") -> str:
@@ -67,6 +67,27 @@ def test_constant_text_stays_within_the_article():
     assert texts(lambda i: f"<nav>{i}</nav><div><p>One text</div>") == {"One text"}
 
 
+def test_wrapper_alone_finds_the_article():
+    """No tag or name of these pages tells what is the article."""
+    def texts(html):
+        pages = [html(i) for i in range(EVIDENCE + 1)]
+        whole = reduce(align, map(wrapper_of, pages))
+        return [main_text(p, template_text(whole), article_place(whole)) for p in pages]
+
+    article = "<h1>Title {0}</h1><p>The long text of page {0} goes on</p><div>and {0} on</div>"
+    expected = [f"Title {i}\n\nThe long text of page {i} goes on\n\nand {i} on" for i in range(EVIDENCE + 1)]
+    around = "<div>Go {0}</div><div>" + article + "</div><div>Buy {0}</div><p>Printed {0}</p>"
+    assert texts(around.format) == expected
+    assert texts(("<form id=page>" + around + "</form>").format) == expected
+    assert texts(("<div class=x><header>Site {0}</header>" + article + "</div>").format) == expected
+    assert texts(("<div>Go {0}</div><div><header>" + article.replace("</h1>", "</h1></header>") + "</div>").format) == expected
+    comments = "<div class=comments><h2>Readers {0}</h2>" + "<p>A reader of page {0} writes much more than the article has</p>" * 3 + "</div>"
+    assert texts((around + comments).format) == expected
+    # A page of another kind keeps what names and tags don't exclude.
+    whole = reduce(align, [wrapper_of(around.format(i)) for i in range(EVIDENCE + 1)])
+    assert main_text("<nav>Menu</nav><table><tr><td>Other</table>", {}, article_place(whole)) == "Other"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [
