@@ -1,19 +1,30 @@
 """Running counts over the request and response streams.
 
-A monitor's stream keeps no state: every micro-batch writes its narrow rows to a
-folder of its own, with overwrite, so a replayed batch changes nothing. The
-counts are taken over those rows when they are read, with each request_id
-counted once. A request therefore counts in its own hour however late it comes.
+Which request ids were counted is the stream's own state, kept in RocksDB and in
+its checkpoint, so a retry is left out however late it comes, also after a
+restart. It grows with the number of ids. Every micro-batch adds up what is new
+and writes these few rows to a folder of its own, with overwrite, so a replayed
+batch changes nothing. Now and then a batch also writes the totals up to itself.
+A reader takes the latest totals and the batches after them; its work depends on
+the size of the result, not on how many requests there were.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.operators import requests as rq
-from churnlake.session import join_path
+from churnlake.session import join_path, session_conf
+
+#: Batches from one writing of the totals to the next.
+TOTALS_EVERY = 100
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def request_outcomes(requests: DataFrame) -> DataFrame:
@@ -28,39 +39,54 @@ def response_scores(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("error").isNull()).select("request_id", "model_group", "version", "prediction", "probability")
 
 
-class BatchFolders:
-    """``foreachBatch`` body that writes each batch to its own folder."""
+@dataclass(frozen=True)
+class Monitor:
+    """Sums per key over the rows of a stream, one row for each request_id. Also
+    the ``foreachBatch`` body that keeps them in ``folder``."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    folder: str
+    keys: Sequence[str]
+    sums: Mapping[str, str]
+    totals_every: int = TOTALS_EVERY
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(self.folder, f"batch_id={batch_id}"))
-
-
-def start_monitor(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start storing the rows of a monitor."""
-    writer = rows.writeStream.foreachBatch(BatchFolders(join_path(out_dir, "rows"))).option("checkpointLocation", checkpoint_dir)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
-def _first_of_each(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Stored rows, of the earliest batch for each request."""
-    rows = spark.read.parquet(join_path(out_dir, "rows"))
-    others = [c for c in rows.columns if c not in ("request_id", "batch_id")]
-    return rows.groupBy("request_id").agg(F.min_by(F.struct(*others), "batch_id").alias("r")).select("r.*")
-
-
-def outcomes_per_hour(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Distinct requests per hour of arrival and outcome, so far."""
-    return _first_of_each(spark, out_dir).groupBy("hour", "outcome").agg(F.count(F.lit(1)).alias("requests"))
-
-
-def scores_per_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Scored requests per model group and version, so far: count, how many
-    predict churn, and the mean probability."""
-    return _first_of_each(spark, out_dir).groupBy("model_group", "version").agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.count_if(F.col("prediction") == 1).alias("predicted_churn"),
-        F.avg("probability").alias("mean_probability"),
-    )
+        self._write(batch.groupBy(*self.keys).agg(*[F.expr(f"sum({e})").alias(c) for c, e in self.sums.items()]), "batches", batch_id)
+        if batch_id % self.totals_every == 0:
+            self._write(self._so_far(batch.sparkSession, batch_id), "totals", batch_id)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        # One file appears at once, so readers never see half of a batch.
+        rows.coalesce(1).write.mode("overwrite").parquet(join_path(self.folder, kind, f"batch_id={batch_id}"))
+
+    def _so_far(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """Sums up to the given batch, from the totals before it; or up to the latest."""
+        batches, since = spark.read.parquet(join_path(self.folder, "batches")), -1
+        if batch_id is not None:
+            batches, since = batches.where(F.col("batch_id") <= batch_id), batch_id - self.totals_every
+        if since >= 0 or batch_id is None:
+            totals = spark.read.parquet(join_path(self.folder, "totals"))
+            since = since if batch_id is not None else totals.agg(F.max("batch_id")).first()[0]
+            batches = batches.where(F.col("batch_id") > since).unionByName(totals.where(F.col("batch_id") == since))
+        return batches.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+
+    def start(self, rows: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+        """Start counting ``rows``, a stream with a request_id."""
+        writer = rows.dropDuplicates(["request_id"]).writeStream.foreachBatch(self).option("checkpointLocation", checkpoint_dir)
+        with session_conf(rows.sparkSession, _STATE_STORE, _ROCKSDB):
+            return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The sums so far, a row for each combination of keys."""
+        return self._so_far(spark)
+
+
+def outcomes_per_hour(folder: str, totals_every: int = TOTALS_EVERY) -> Monitor:
+    """Of :func:`request_outcomes`: ``requests`` per hour of arrival and outcome."""
+    return Monitor(folder, ("hour", "outcome"), {"requests": "1"}, totals_every)
+
+
+def scores_per_version(folder: str) -> Monitor:
+    """Of :func:`response_scores`: how many were ``scored`` per model group and
+    version, how many predict churn, and the sum of their probabilities."""
+    sums = {"scored": "1", "predicted_churn": "CASE WHEN prediction = 1 THEN 1 ELSE 0 END", "probabilities": "probability"}
+    return Monitor(folder, ("model_group", "version"), sums)

@@ -46,6 +46,7 @@ def test_late_request_counts_in_its_own_hour(spark, scratch_dir):
     at = dt.datetime(2026, 3, 8, 2, 30)
     days = [[(1, at), (2, at + dt.timedelta(hours=10))], [(4, at), (1, at)]]
     source = os.path.join(scratch_dir, "in")
+    monitor = monitors.outcomes_per_hour(os.path.join(scratch_dir, "counts"))
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -53,8 +54,8 @@ def test_late_request_counts_in_its_own_hour(spark, scratch_dir):
             frame = spark.createDataFrame([(i, t, "g", "application/json", GOOD) for i, t in rows], REQUESTS)
             frame.coalesce(1).write.mode("append").parquet(source)
             stream = spark.readStream.schema(frame.schema).parquet(source)
-            monitors.start_monitor(monitors.request_outcomes(stream), scratch_dir, os.path.join(scratch_dir, "ckpt")).awaitTermination()
-        counts = {r["hour"]: r["requests"] for r in monitors.outcomes_per_hour(spark, scratch_dir).collect()}
+            monitor.start(monitors.request_outcomes(stream), os.path.join(scratch_dir, "ckpt")).awaitTermination()
+        counts = {r["hour"]: r["requests"] for r in monitor.read(spark).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert counts == {dt.datetime(2026, 3, 8, 2): 2, dt.datetime(2026, 3, 8, 12): 1}
