@@ -31,3 +31,13 @@ def test_counts_go_on_after_restarts_and_replays(spark, scratch_dir):
     assert counts() == expected
     # What a reader loads are sums: the latest totals, none of the requests.
     assert "request_id" not in spark.read.parquet(os.path.join(scratch_dir, "counts", "batches")).columns
+
+
+def test_scores_per_version_add_up_over_batches(spark, scratch_dir):
+    """Responses made up for the test; one has an error."""
+    schema = "request_id bigint, model_group string, version int, prediction int, probability double, error string"
+    monitor = monitors.scores_per_version(scratch_dir)
+    batches = [[(1, "a", 1, 1, 0.75, None), (2, "a", 1, 0, 0.25, None), (3, "a", None, None, None, "shape")], [(4, "a", 1, 1, 0.5, None), (5, "b", 2, 0, 0.125, None)]]
+    for i, rows in enumerate(batches):
+        monitor(monitors.response_scores(spark.createDataFrame(rows, schema)), i)
+    assert {tuple(r) for r in monitor.read(spark).collect()} == {("a", 1, 3, 2, 1.5), ("b", 2, 1, 0, 0.125)}
