@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from churnlake import config
 from churnlake.functions.numbers import finite_or_null
+from churnlake.operators.prepare import spread_rows
 from churnlake.session import ensure_checkpoint_dir
 
 MISSING_LOW = -1e39
@@ -210,12 +211,13 @@ def fit_churn_model(
         raise ValueError(f"labels must be 0 or 1, found {sorted(classes)}")
     if len(classes) < 2:
         raise ValueError(f"training rows hold one class only: {sorted(classes)}")
+    # Every job of every tree has the tasks of these rows.
+    rows = spread_rows(rows, sum(classes.values()))
     encoder = MissingAwareEncoder(
         inputCols=features, missingCols=columns_with_missing(rows, features)
     )
     encoded = encoder.transform(rows).select("features", label)
-    # Boosting re-reads the encoded rows once per tree; the periodic
-    # checkpoints of its running predictions need a checkpoint folder.
+    # The periodic checkpoints of the running predictions need a folder.
     ensure_checkpoint_dir(train.sparkSession)
     encoded.persist()
     try:

@@ -69,3 +69,17 @@ def test_rules_do_not_depend_on_ansi(spark, ansi):
     assert labels == [1, 1, 1, 1, 1, None, None, None, 0, None, None, None]
     assert numbers[:5] == [1.0, 1.0, 1.0, 1.9, 1.0] and numbers[5:8] == [None, None, None]
     assert numbers[8:] == [-0.5, 1e20, math.inf, None]
+
+
+def test_rows_of_one_file_are_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "LEAST_TASK_ROWS", 100)
+    rows = spark.range(0, 4000, numPartitions=1)
+    spread = prepare.spread_rows(rows, 4000)
+    sizes = spread.rdd.glom().map(len).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
+    assert prepare.spread_rows(rows, 150) is rows
+
+
+def test_even_tasks_bound_their_rows():
+    assert prepare.even_tasks(0, 12) == prepare.even_tasks(20_000, 12) == 1
+    assert prepare.even_tasks(12_000_000, 12) == 12 and prepare.even_tasks(12_000_001, 12) == 24
