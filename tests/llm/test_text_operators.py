@@ -20,6 +20,7 @@ from churnlake.llm.jaccard_join import jaccard_components, keep_one_of_each
 from churnlake.llm.katz import score_texts
 from churnlake.llm.line_dedup import drop_shared_lines
 from churnlake.llm.sharding import shard_by_bytes
+from churnlake.session import session_conf
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = " ".join(f"word{i}" for i in range(200))
@@ -244,3 +245,12 @@ def test_fingerprints_follow_what_texts_share(spark):
     pairs = spark.createDataFrame(rows, "a string, b string")
     near = [r[0] for r in pairs.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
     assert near[0] == near[4] == 1 and near[1] > 0.85 and 0.2 < near[2] < 0.85 and near[3] < 0.1
+
+
+def test_tables_of_ngrams_go_once_they_are_used(spark, tmp_path):
+    with session_conf(spark, "spark.churnlake.workspace", str(tmp_path)):
+        docs = spark.createDataFrame([(i, f"a b c{i % 5} d") for i in range(50)], "doc_id bigint, text string")
+        assert score_texts(docs, F.col("doc_id") < 40).count() == 50
+    names = [p.name for p in tmp_path.glob("churnlake/scratch/*")]
+    assert any(n.startswith("scores") for n in names)
+    assert not any(n.startswith(("grams-2", "grams-3", "contexts", "model", "tried")) for n in names)
