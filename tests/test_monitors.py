@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from churnlake.session import session_conf
 from churnlake.streaming import monitors
 
 SCHEMA = "request_id bigint, hour timestamp_ntz, outcome string"
@@ -41,3 +42,18 @@ def test_scores_per_version_add_up_over_batches(spark, scratch_dir):
     for i, rows in enumerate(batches):
         monitor(monitors.response_scores(spark.createDataFrame(rows, schema)), i)
     assert {tuple(r) for r in monitor.read(spark).collect()} == {("a", 1, 3, 2, 1.5), ("b", 2, 1, 0, 0.125)}
+
+
+def test_a_batch_is_added_up_by_many_tasks(spark, scratch_dir):
+    """Each partition's sums take memory of their own, too much for one task."""
+    batch = spark.range(0, 100, 1, 3).selectExpr("id AS request_id", "timestamp_ntz'2026-01-01' AS hour", "CAST(id AS string) AS outcome")
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, "sums of a batch")
+    try:
+        with session_conf(spark, "spark.sql.adaptive.enabled", "false"):  # as in a stream
+            monitors.outcomes_per_hour(scratch_dir)(batch, 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(scratch_dir) for s in tracker.getJobInfo(job).stageIds}
+    assert sorted(tracker.getStageInfo(s).numTasks for s in stages) == [1, 3, 8]
