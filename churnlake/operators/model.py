@@ -78,22 +78,19 @@ class MissingAwareEncoder(Transformer, DefaultParamsReadable, DefaultParamsWrita
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         missing = set(self.getOrDefault(self.missingCols))
-        names = self.features()
-        tmp = [f"__enc_{i}" for i in range(len(names))]
-        narrowed = dataset.select(
-            "*",
-            *[
-                finite_or_null(F.col(n).cast("float").cast("double")).alias(t)
-                for n, t in zip(names, tmp)
-            ],
+        cells, fills = [], []
+        for name in self.features():
+            for fill in (MISSING_LOW, MISSING_HIGH)[: 2 if name in missing else 1]:
+                cells.append(F.col(name).cast("double"))
+                fills.append(F.lit(fill))
+        # One function for all cells: written out for each, the generated code is
+        # too long for the JVM to compile, and every row is interpreted.
+        encoded = F.zip_with(
+            F.array(*cells),
+            F.array(*fills),
+            lambda cell, fill: F.coalesce(finite_or_null(cell.cast("float").cast("double")), fill),
         )
-        parts = []
-        for name, t in zip(names, tmp):
-            parts.append(F.coalesce(F.col(t), F.lit(MISSING_LOW)))
-            if name in missing:
-                parts.append(F.coalesce(F.col(t), F.lit(MISSING_HIGH)))
-        out = self.getOrDefault(self.outputCol)
-        return narrowed.withColumn(out, array_to_vector(F.array(*parts))).drop(*tmp)
+        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(encoded))
 
 
 @dataclass(frozen=True)
