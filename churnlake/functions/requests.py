@@ -15,9 +15,10 @@ non-number value is an error. The first failing check names the error:
 ``non_numeric``.
 
 Decoding runs as a few narrow projections, each naming its intermediate
-(parsed body, payload, element array, one element per feature), so the
-optimizer keeps one copy of each instead of re-deriving the payload inside
-every feature's expression.
+(parsed body, payload, array of the features' values), so the optimizer keeps
+one copy of each instead of re-deriving the payload inside every feature's
+expression. One function checks and reads all values of the array: written out
+for each feature, the generated code is too long for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -30,21 +31,23 @@ from pyspark.sql import functions as F
 from churnlake import config
 from churnlake.session import session_conf
 
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 _PAIR = "__req_pair"
 _PARSED = "__req_parsed"
+_MEMBER = "__req_member"
 _PAYLOAD = "__req_payload"
 _ARRAY = "__req_array"
 _KIND = "__req_kind"
+_CELLS = "__req_cells"
 
 # Follows the body where both are parsed together.
 _END = "<end of the request body>"
 
 
 def _is_number(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
+    # Named once, as the type is worked out each time it is named.
+    return F.substring_index(F.schema_of_variant(v), "(", 1).isin(*_NUMERIC_TYPES)
 
 
 def _is_null(v: Column) -> Column:
@@ -63,10 +66,6 @@ def _parse(df: DataFrame, keep: list[str], content_type: str, body: str) -> Data
     return read.select(*keep, "__req_ct", F.when(alone, F.try_element_at(_PAIR, F.lit(1))).alias(_PARSED))
 
 
-def _element(i: int) -> str:
-    return f"__req_e{i}"
-
-
 def decode_frame(
     df: DataFrame,
     keep: Sequence[str],
@@ -79,18 +78,15 @@ def decode_frame(
     when the request has an error)."""
     keep = list(keep)
     step1 = _parse(df, keep, content_type, body)
-    member = F.try_variant_get(F.col(_PARSED), "$.features", "variant")
-    step2 = step1.select(
-        "*",
-        F.when(member.isNotNull(), member).otherwise(F.col(_PARSED)).alias(_PAYLOAD),
+    step2 = step1.select("*", F.try_variant_get(F.col(_PARSED), "$.features", "variant").alias(_MEMBER)).select(
+        "*", F.coalesce(_MEMBER, _PARSED).alias(_PAYLOAD)
     )
-    payload_type = F.schema_of_variant(F.col(_PAYLOAD))
-    step3 = step2.select(
+    # The schema of a payload covers all its values, so only what is no array is asked for it.
+    step3 = step2.select("*", F.try_variant_get(F.col(_PAYLOAD), "$", "array<variant>").alias(_ARRAY)).select(
         "*",
-        F.when(payload_type.startswith("ARRAY"), F.lit("array"))
-        .when(payload_type.startswith("OBJECT"), F.lit("object"))
+        F.when(F.col(_ARRAY).isNotNull(), F.lit("array"))
+        .when(F.schema_of_variant(F.col(_PAYLOAD)).startswith("OBJECT"), F.lit("object"))
         .alias(_KIND),
-        F.try_variant_get(F.col(_PAYLOAD), "$", "array<variant>").alias(_ARRAY),
     )
     is_array = F.col(_KIND) == "array"
     step4 = step3.select(
@@ -98,38 +94,29 @@ def decode_frame(
         "__req_ct",
         _PARSED,
         _KIND,
+        F.col(_MEMBER).isNotNull().alias(_MEMBER),
         F.size(F.col(_ARRAY)).alias("__req_len"),
-        *[
-            F.when(is_array, F.try_element_at(F.col(_ARRAY), F.lit(i + 1)))
-            .otherwise(F.try_variant_get(F.col(_PAYLOAD), f"$.{name}", "variant"))
-            .alias(_element(i))
-            for i, name in enumerate(names)
-        ],
+        F.when(is_array, F.col(_ARRAY))
+        .otherwise(F.array(*[F.try_variant_get(F.col(_PAYLOAD), f"$.{name}", "variant") for name in names]))
+        .alias(_CELLS),
     )
-    elements = [F.col(_element(i)) for i in range(len(names))]
-    non_numeric = F.greatest(*[(~_is_null(e) & ~_is_number(e)).cast("int") for e in elements]) == 1
+    non_numeric = F.exists(_CELLS, lambda e: ~_is_null(e) & ~_is_number(e))
+    # An array counts only as the member of an object.
     shape_ok = F.coalesce(
-        ((F.col(_KIND) == "array") & (F.col("__req_len") == len(names))) | (F.col(_KIND) == "object"), F.lit(False)
+        ((F.col(_KIND) == "array") & F.col(_MEMBER) & (F.col("__req_len") == len(names))) | (F.col(_KIND) == "object"),
+        F.lit(False),
     )
     ct = F.col("__req_ct")
     error = (
         F.when(ct.isNull() | (ct != F.lit(config.ACCEPTED_CONTENT_TYPE)), F.lit(config.ERR_CONTENT_TYPE))
         .when(F.col(_PARSED).isNull(), F.lit(config.ERR_MALFORMED))
-        .when(
-            ~F.schema_of_variant(F.col(_PARSED)).startswith("OBJECT") | ~shape_ok,
-            F.lit(config.ERR_SHAPE),
-        )
+        .when(~shape_ok, F.lit(config.ERR_SHAPE))
         .when(non_numeric, F.lit(config.ERR_NON_NUMERIC))
     )
     step5 = step4.select("*", error.alias(error_col))
-    return step5.select(
-        *keep,
-        error_col,
-        *[
-            F.when(F.col(error_col).isNull(), F.try_variant_get(e, "$", "double")).alias(name)
-            for e, name in zip(elements, names)
-        ],
-    )
+    numbers = F.transform(_CELLS, lambda e: F.try_variant_get(e, "$", "double"))
+    step6 = step5.select(*keep, error_col, F.when(F.col(error_col).isNull(), numbers).alias(_CELLS))
+    return step6.select(*keep, error_col, *[F.get(_CELLS, F.lit(i)).alias(name) for i, name in enumerate(names)])
 
 
 def encode_response(probability: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake import config
+from churnlake.operators import requests
 from churnlake.operators.model import MissingAwareEncoder
 from churnlake.session import session_conf
 
@@ -21,7 +22,13 @@ def _encoded(spark, scratch_dir):
     return MissingAwareEncoder(inputCols=names, missingCols=names).transform(spark.read.parquet(scratch_dir + "/cells"))
 
 
-@pytest.mark.parametrize("rows", [_encoded])
+def _decoded(spark, scratch_dir):
+    text = F.col("id").cast("string")
+    spark.range(3).select(F.col("id").alias("request_id"), text.alias("content_type"), text.alias("body")).write.parquet(scratch_dir + "/log")
+    return requests.decode(spark.read.parquet(scratch_dir + "/log"))
+
+
+@pytest.mark.parametrize("rows", [_encoded, _decoded])
 def test_generated_methods_are_compiled(spark, scratch_dir, capsys, rows):
     with session_conf(spark, "spark.sql.adaptive.enabled", "false"):
         rows(spark, scratch_dir).explain(mode="codegen")
