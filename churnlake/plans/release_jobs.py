@@ -12,7 +12,9 @@ all of them: their versions point to that model's folder.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,21 @@ def stand_in_registry(spark: SparkSession, sf_dir: str, root: str, settings: Tre
     return VersionTable.seeded(spark, join_path(root, "versions"), history.withColumn("artifact_path", F.lit(model)))
 
 
+def train_beside_stand_in(
+    spark: SparkSession, sf_dir: str, root: str, snapshot_date: _dt.date | str, settings: TreeSettings
+) -> tuple[VersionTable, ChurnModel, dict]:
+    """The registry of :func:`stand_in_registry`, and a model newly trained on
+    ``snapshot_date`` with its summary. Boosting is a long row of short jobs with
+    pauses between them; both models are trained at once, so each uses the
+    other's pauses."""
+    with ThreadPoolExecutor(1) as pool:
+        table = pool.submit(inheritable_thread_target(spark)(stand_in_registry), spark, sf_dir, root, settings)
+        if str(snapshot_date) == str(STAND_IN_SNAPSHOT):
+            table.result()  # both are stored in the same folder
+        model, summary = train_snapshot(spark, sf_dir, snapshot_date, settings)
+        return table.result(), model, summary
+
+
 def register_model(table: VersionTable, root: str, group: str, model: ChurnModel, summary: dict) -> Row:
     """Save a model with its summary under ``root`` and append it to the registry
     as the group's next version, pending approval; returns its row. The folder is
@@ -64,8 +81,8 @@ def release_trained_model(
     Returns the response table, written and read back."""
     root = new_registry_path(spark, sf_dir)
     group = group or busiest_group(spark, sf_dir)
-    table = stand_in_registry(spark, sf_dir, root, settings)
-    new = register_model(table, join_path(root, "models"), group, *train_snapshot(spark, sf_dir, snapshot_date, settings))
+    table, model, summary = train_beside_stand_in(spark, sf_dir, root, snapshot_date, settings)
+    new = register_model(table, join_path(root, "models"), group, model, summary)
     table.append(reg.approval_of(table.read(), group, new["version"]))
     responses = score_requests(read_table(spark, sf_dir, "score_requests"), serving_versions(table.read()), ModelCache())
     out = join_path(root, "responses")
@@ -85,9 +102,9 @@ def promote_better_model(
     serves now, or if none does. Returns the comparison, one row."""
     root = new_registry_path(spark, sf_dir)
     group = group or busiest_group(spark, sf_dir)
-    table = stand_in_registry(spark, sf_dir, root, settings)
+    table, model, summary = train_beside_stand_in(spark, sf_dir, root, snapshot_date, settings)
     serving = serving_versions(table.read()).where(F.col("model_group") == group).first()
-    new = register_model(table, join_path(root, "models"), group, *train_snapshot(spark, sf_dir, snapshot_date, settings))
+    new = register_model(table, join_path(root, "models"), group, model, summary)
 
     rivals = {"candidate": new["artifact_path"]} | ({"serving": serving["artifact_path"]} if serving else {})
     test = prepare_snapshot(spark, sf_dir, snapshot_date).prepared["test"].where(usable_label())

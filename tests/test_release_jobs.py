@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 
@@ -70,3 +71,19 @@ def test_only_a_better_model_is_approved(spark, sf_mid, history):
     assert same["candidate_auc"] == same["serving_auc"] and not same["approved"]
     alone = release_jobs.promote_better_model(spark, sf_mid, group="new-group", settings=FEW_TREES).first()
     assert (alone["version"], alone["serving_version"], alone["serving_auc"], alone["approved"]) == (1, None, None, True)
+
+
+@pytest.mark.parametrize("job", [release_jobs.release_trained_model, release_jobs.promote_better_model])
+def test_both_models_are_trained_at_once(spark, sf_mid, monkeypatch, job):
+    met = Barrier(2, timeout=60)
+
+    def meeting(work):
+        def run(*args):
+            met.wait()
+            return work(*args)
+
+        return run
+
+    for name in ("stand_in_registry", "train_snapshot"):
+        monkeypatch.setattr(release_jobs, name, meeting(getattr(release_jobs, name)))
+    assert job(spark, sf_mid, settings=TreeSettings(trees=2)).count() > 0
