@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm import byte_pairs, katz, packing
+from churnlake.llm import blocks, byte_pairs, katz, packing
 from churnlake.llm.fingerprints import fingerprint, likeness
 from churnlake.llm.host_rules import beta_prior, judge_documents
 from churnlake.llm.jaccard_join import jaccard_components, keep_one_of_each
@@ -254,3 +254,15 @@ def test_tables_of_ngrams_go_once_they_are_used(spark, tmp_path):
     names = [p.name for p in tmp_path.glob("churnlake/scratch/*")]
     assert any(n.startswith("scores") for n in names)
     assert not any(n.startswith(("grams-2", "grams-3", "contexts", "model", "tried")) for n in names)
+
+
+def test_slices_deal_every_ngram_once_in_few_rows(spark):
+    text = " ".join(f"w{i * i % 997}" for i in range(5000))
+    docs = spark.createDataFrame([(1, text), (2, "a b a b"), (3, None)], "row bigint, text string").coalesce(1)
+    whole = Counter((r.row, r.n, r.gram3) for r in katz.text_grams(docs, 3, False).collect())
+    parts, slots = Counter(), 4
+    for part in range(katz.SLICES):
+        rows = katz.text_grams(docs, 3, True, part, slots).toArrow()
+        assert rows.num_rows <= slots
+        parts.update(zip(*(blocks.entries(rows, c).tolist() for c in ("row", "n", "gram3"))))
+    assert parts == whole
