@@ -3,8 +3,9 @@
 An entry has a 64-bit key, whose hash deals it to one of a number of slots. All
 entries of a task that go to one slot travel as one row: the slot, and per column
 one binary value with the entries' 64-bit values. Spark shuffles and groups these
-rows by slot, and the slot's task works on whole NumPy arrays. Entries have few
-distinct keys a slot if there are enough slots, so a slot's memory is bounded.
+rows by slot, and the slot's task works on whole NumPy arrays. With more slots for more
+entries these stay small, but all entries of one key meet in one slot, so callers
+add up a text's or a batch's equal entries first.
 """
 
 from __future__ import annotations
